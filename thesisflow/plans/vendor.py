@@ -11,7 +11,8 @@ from thesisflow import settings
 from thesisflow.operators.linkage import pending_vendor_matches
 from thesisflow.operators.vendor import (
     accepted_records, gate_vendor_files, standardize_author_names, validate_vendor_records)
-from thesisflow.plans.common import job_folder
+from thesisflow.operators.rewrite import rewrite_records
+from thesisflow.plans.common import job_folder, write_table
 from thesisflow.plans.ledgers import Ledgers
 from thesisflow.sinks.catalog import export_catalog_binary, export_catalog_xml
 from thesisflow.sources.catalog_xml import read_collection_texts, scan_catalog_xml
@@ -23,10 +24,14 @@ class VendorBatch:
     """The vendor files of a deployment with their checks, computed lazily."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF,
-                 deliveries: DataFrame | None = None):
+                 deliveries: DataFrame | None = None, on_receipt: bool = False):
+        """``on_receipt`` judges each file against the deliveries logged before
+        it arrived, as the daily run of that day did; otherwise every file is
+        judged against the whole log (deliveries before this run)."""
         self.ledgers = Ledgers(spark, tables_dir, as_of)
         self.tables = self.ledgers.tables
         self._deliveries = deliveries
+        self.on_receipt = on_receipt
 
     @property
     def records(self) -> DataFrame:
@@ -36,10 +41,18 @@ class VendorBatch:
     def matches(self) -> DataFrame:
         led = self.ledgers
         d = led.deliveries if self._deliveries is None else self._deliveries
+        if self.on_receipt:
+            d = d.limit(0)
         return pending_vendor_matches(led.gateway, led.ingests, led.metadata, led.links, d)
 
+    @property
+    def delivery_log(self) -> DataFrame:
+        return self.ledgers.deliveries if self._deliveries is None else self._deliveries
+
     @property
     def errors(self) -> DataFrame:
+        if self.on_receipt:
+            return validate_vendor_records(self.records, self.matches, self.delivery_log)
         return validate_vendor_records(self.records, self.matches)
 
     @property
@@ -88,3 +101,50 @@ def export_catalog_binary_table(spark: SparkSession, tables_dir: str, as_of: dt.
 def read_catalog_xml(spark: SparkSession, path: str, campuses: DataFrame) -> DataFrame:
     """Catalog records of every MARCXML file below ``path``."""
     return scan_catalog_xml(read_collection_texts(spark, path), campuses)
+
+
+def rewritten(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF) -> DataFrame:
+    """Vendor records that pass their own checks, rewritten by their campus's rule.
+
+    The whole-file gate of :func:`vendor_rewrite_run` is not applied here, so
+    the rules can be reviewed on every valid record, including those of files
+    that the gate holds back.
+    """
+    vb = VendorBatch(spark, tables_dir, as_of)
+    valid = (vb.records.join(vb.errors.filter(F.col("error").isNull()).select("source_file", "record_pos"),
+                             ["source_file", "record_pos"], "left_semi")
+             .withColumn("day", F.to_date("received_at")).withColumn("origin", F.lit("vendor")))
+    return rewrite_records(valid, vb.matches, vb.tables.subjects)
+
+
+def rewrite_catalog_uci(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF) -> DataFrame:
+    return rewritten(spark, tables_dir, as_of).filter(F.col("campus") == "uci")
+
+
+def rewrite_catalog_ucm(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF) -> DataFrame:
+    return rewritten(spark, tables_dir, as_of).filter(F.col("campus") == "ucmerced")
+
+
+def rewrite_catalog_ucsc(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF) -> DataFrame:
+    return rewritten(spark, tables_dir, as_of).filter(F.col("campus") == "ucsc")
+
+
+def vendor_rewrite_run(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF,
+                       out_dir: str | None = None, on_receipt: bool = False) -> DataFrame:
+    """Load, validate, gate, rewrite and export vendor files; returns the gate table.
+
+    Writes ``gate`` (one row per file), ``rewritten`` records and their
+    MARCXML and ISO 2709 exports.  Only records of accepted files are
+    rewritten; a record whose rewrite lacks a link keeps its error and is not
+    exported.
+    """
+    folder = job_folder(spark, "vendor_rewrite_run", out_dir)
+    vb = VendorBatch(spark, tables_dir, as_of, on_receipt=on_receipt)
+    gate = write_table(vb.gate, f"{folder}/gate")
+    accepted = accepted_records(vb.records, gate).withColumn("day", F.to_date("received_at")) \
+        .withColumn("origin", F.lit("vendor"))
+    out = write_table(rewrite_records(accepted, vb.matches, vb.tables.subjects), f"{folder}/rewritten")
+    good = out.filter(F.col("error").isNull())
+    export_catalog_xml(good, f"{folder}/xml")
+    export_catalog_binary(good, f"{folder}/marc")
+    return gate
