@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -68,7 +69,7 @@ def _strip_accents_udf():
                 return None
             return "".join(ch for ch in ud.normalize("NFKD", v) if not ud.combining(ch))
         return values.map(one)
-    return F.pandas_udf(strip, "string")
+    return F.pandas_udf(strip, T.StringType())
 
 
 strip_accents = _strip_accents_udf()
