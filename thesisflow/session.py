@@ -33,7 +33,8 @@ def build_session(master: str | None = None, app_name: str = "thesisflow",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the cluster in ``spark.checkpoint.dir``.
+    """The shared folder jobs write to: ``spark.checkpoint.dir`` as named by
+    the cluster, else the session's warehouse folder.
 
     Jobs write ledgers, outboxes and checkpoints below it, so that results
     survive the loss of an executor and lineage stays short.
@@ -42,9 +43,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a "
-            "shared folder (set it on the cluster, or pass an explicit path)")
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/_thesisflow"
     return root.rstrip("/")
 
 

@@ -62,7 +62,10 @@ def scan_catalog_xml(collections: DataFrame, campuses: DataFrame) -> DataFrame:
     body = F.regexp_replace(F.regexp_extract("piece", r"(?s)^(.*</([A-Za-z_][\w.-]*:)?record>)", 1),
                             _LAYOUT, "$1")
     parsed = pieces.select("file", "_i", F.from_xml(body, RECORD_XML_SCHEMA, RECORD_XML_OPTIONS).alias("x"))
-    name = F.regexp_extract("file", r"([^/]*?)(\.xml)?$", 1)
+    # A collection is named after its source file, either as a file or as a
+    # ``source_file=<name>`` folder holding part files.
+    folder = F.regexp_extract("file", r"source_file=([^/]*)/[^/]*$", 1)
+    name = F.when(folder != "", folder).otherwise(F.regexp_extract("file", r"([^/]*?)(\.xml)?$", 1))
     source = F.coalesce(F.col("x._source_file"), F.url_decode(name))
     pos = F.coalesce(F.col("x._record_pos").try_cast("int"), F.col("_i"))
     fields = _record_fields(F.col("x"))
