@@ -85,3 +85,40 @@ def daily_campus_counts(ledger: DataFrame, campuses: DataFrame, as_of: dt.date)
     return (F.broadcast(campuses.select("campus", "eschol_abbr"))
             .join(counts, "eschol_abbr", "left")
             .select("campus", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("n")))
+
+
+# Reference SQL (DuckDB, tables as views by name) for the default run date.
+_ETD_PROFILE_LIST = ", ".join(f"'{p}'" for p in ETD_PROFILES)
+
+DAILY_INGESTS_SQL = f"""
+SELECT g.job_id, o.ark AS merritt_ark, o.erc_where AS local_id, o.version_number AS version, g.filename,
+       o.erc_what AS obj_title, o.erc_who AS obj_creator, o.erc_when AS obj_date,
+       g.submitted AS submit_date, o.modified AS complete_date, g.profile
+FROM inv_ingests g JOIN inv_objects o ON o.id = g.inv_object_id
+WHERE g.submitted >= TIMESTAMP '2020-03-05' AND g.submitted < TIMESTAMP '2020-03-06'
+  AND g.profile IN ({_ETD_PROFILE_LIST})
+"""
+
+NORMALIZED_INGESTS_SQL = f"""
+SELECT g.job_id, o.ark AS merritt_ark, trim(string_split(o.erc_where, ';')[-1]) AS local_id,
+       o.version_number AS version, g.filename, o.erc_what AS obj_title, o.erc_who AS obj_creator,
+       CASE WHEN g.profile = 'ucla_lib_etd_content' THEN substr(o.erc_when, 1, 4) ELSE o.erc_when END AS obj_date,
+       g.submitted AS submit_date, CAST(o.modified AS DATE) AS complete_date
+FROM inv_ingests g JOIN inv_objects o ON o.id = g.inv_object_id
+WHERE g.profile IN ({_ETD_PROFILE_LIST}) AND o.ark IS NOT NULL AND o.ark <> 'merritt_ark'
+"""
+
+INGEST_LEDGER_SQL = f"""
+SELECT merritt_ark, local_id, version, filename, obj_title, obj_creator, obj_date, complete_date
+FROM (SELECT *, row_number() OVER (PARTITION BY merritt_ark ORDER BY submit_date DESC, job_id DESC) AS rn
+      FROM ({NORMALIZED_INGESTS_SQL}) WHERE submit_date < TIMESTAMP '2020-03-06')
+WHERE rn = 1
+"""
+
+DAILY_CAMPUS_COUNTS_SQL = f"""
+SELECT c.campus, coalesce(n.n, 0)::BIGINT AS n
+FROM campuses c LEFT JOIN (
+  SELECT regexp_extract(local_id, '^PQETD:(.*?)[0-9]*$', 1) AS abbr, count(*) AS n
+  FROM ({INGEST_LEDGER_SQL}) WHERE complete_date = DATE '2020-03-05' GROUP BY 1) n
+ON n.abbr = c.eschol_abbr
+"""

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thesisflow.functions.text import fold_ascii, strip_accents
+from thesisflow.operators.inventory import INGEST_LEDGER_SQL
+from thesisflow.sources.gateway import GATEWAY_LEDGER_SQL
 
 # Characters deleted from a title before searching: punctuation, then Greek letters.
 TITLE_DELETE = "¡\"'“”‘’½¿ï~?!:|,()" \
@@ -95,3 +97,12 @@ def pending_vendor_matches(gateway: DataFrame, ingests: DataFrame, metadata: Dat
             .join(l, "merritt_ark", "left")
             .select("title", "isbn", "pq_id", "local_id", "eschol_link", "embargo_code",
                     "sales_restrict_remove", "accept_date"))
+
+
+# Reference SQL (DuckDB) for the default run date.
+HARVEST_CANDIDATES_SQL = f"""
+SELECT merritt_ark, obj_creator, obj_title FROM ({INGEST_LEDGER_SQL}) i
+WHERE complete_date < DATE '2020-03-05' - INTERVAL 10 DAY
+  AND NOT EXISTS (SELECT 1 FROM ({GATEWAY_LEDGER_SQL}) g WHERE g.title = i.obj_title)
+  AND NOT EXISTS (SELECT 1 FROM exclusions e WHERE e.ark = i.merritt_ark)
+"""

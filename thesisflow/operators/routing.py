@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from thesisflow import settings
 from thesisflow.functions.text import feed_of_local_id
+from thesisflow.operators.inventory import INGEST_LEDGER_SQL
+from thesisflow.operators.links import LINK_LEDGER_SQL
 
 
 def _smallest(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
@@ -83,3 +85,39 @@ def reconcile_transfers(listings: DataFrame) -> DataFrame:
 def safe_to_remove(transfers: DataFrame) -> DataFrame:
     """Only verified files may be removed from the remote side."""
     return transfers.filter(F.col("status") == "verified")
+
+
+# Reference SQL (DuckDB).
+TRANSFER_STATUS_SQL = """
+WITH r AS (SELECT filename, max(size_bytes) AS remote_bytes FROM file_listings WHERE side = 'remote' GROUP BY 1),
+j AS (SELECT r.filename, r.remote_bytes,
+             max(CASE WHEN l.size_bytes = r.remote_bytes THEN l.size_bytes END) AS matched,
+             max(l.size_bytes) AS largest
+      FROM r LEFT JOIN file_listings l ON l.side = 'local' AND l.filename = r.filename GROUP BY 1, 2)
+SELECT filename,
+       CASE WHEN largest IS NULL THEN 'not_fetched' WHEN matched IS NOT NULL THEN 'verified'
+            ELSE 'size_mismatch' END AS status,
+       remote_bytes, coalesce(matched, largest) AS local_bytes
+FROM j
+"""
+
+PURGE_ELIGIBILITY_SQL = f"""
+WITH i AS ({INGEST_LEDGER_SQL}), l AS ({LINK_LEDGER_SQL}),
+f AS (SELECT DISTINCT filename FROM etd_archives),
+lid AS (SELECT filename, min(local_id) AS local_id FROM i WHERE local_id IS NOT NULL AND local_id <> ''
+        GROUP BY 1),
+dl AS (SELECT DISTINCT i.filename FROM i JOIN l ON l.merritt_ark = i.merritt_ark
+       WHERE l.eschol_link IN (SELECT eschol_link FROM deliveries)),
+x AS (SELECT f.filename, lid.local_id,
+             f.filename IN (SELECT filename FROM inv_ingests) AS inv,
+             c.create_marc, f.filename IN (SELECT filename FROM dl) AS delivered
+      FROM f LEFT JOIN lid ON lid.filename = f.filename
+      LEFT JOIN campuses c ON c.eschol_abbr = regexp_extract(lid.local_id, '^PQETD:(.*?)[0-9]*$', 1))
+SELECT filename, local_id,
+       CASE WHEN NOT inv THEN 'not_in_inventory' WHEN local_id IS NULL THEN 'no_local_id'
+            WHEN coalesce(create_marc, false) AND NOT delivered THEN 'awaiting_delivery' ELSE 'ok' END = 'ok'
+         AS can_purge,
+       CASE WHEN NOT inv THEN 'not_in_inventory' WHEN local_id IS NULL THEN 'no_local_id'
+            WHEN coalesce(create_marc, false) AND NOT delivered THEN 'awaiting_delivery' ELSE 'ok' END AS reason
+FROM x
+"""

@@ -39,3 +39,14 @@ def scan_submission_archives(archives: DataFrame) -> DataFrame:
                    F.lit(None).cast("string").alias("xml"), "landed_at",
                    F.lit("unreadable_archive").alias("error")))
     return docs.unionByName(bad)
+
+
+# Reference SQL (DuckDB).
+SUBMISSION_DOCUMENTS_SQL = """
+SELECT DISTINCT filename, member, content AS xml, landed_at, CAST(NULL AS VARCHAR) AS error
+FROM etd_archives
+WHERE suffix(member, '_DATA.xml') AND NOT starts_with(string_split(member, '/')[-1], '.')
+UNION ALL
+SELECT DISTINCT filename, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), landed_at, 'unreadable_archive'
+FROM etd_archives WHERE member IS NULL
+"""

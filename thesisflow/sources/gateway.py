@@ -61,3 +61,35 @@ def parse_gateway_responses(responses: DataFrame) -> DataFrame:
         _first_subfield(rec["datafield"], "100", "a").alias("author"),
         clean_gateway_title(_first_subfield(rec["datafield"], "245", "a")).alias("title"),
     )
+
+
+# Reference SQL (DuckDB): single-hit replies read with patterns over the reply text.
+def _sql_first(tag: str) -> str:
+    pat = f'(?s)tag="{tag}"[^>]*>\\s*<[^>]*code="a">(.*?)</([A-Za-z_]+:)?subfield>'
+    return f"CASE WHEN regexp_matches(response, '{pat}') THEN regexp_extract(response, '{pat}', 1) END"
+
+
+def _sql_unescape(v: str) -> str:
+    for a, b in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "''"), ("&amp;", "&")):
+        v = f"replace({v}, '{a}', '{b}')"
+    return v
+
+
+_SQL_TITLE = _sql_unescape(f"regexp_replace({_sql_first('245')}, '</?(i|sub|sup)(\\s[^<>]*)?/?>', '', 'g')")
+
+GATEWAY_ROWS_SQL = f"""
+SELECT request_id, requested_at,
+       regexp_extract(response, 'tag="001">([^<]*)<', 1) AS pq_id,
+       {_sql_first("020")} AS isbn, {_sql_first("100")} AS author,
+       replace(regexp_replace(trim(regexp_replace({_SQL_TITLE}, '[ \\t\\r\\n]+', ' ', 'g')),
+                              '</?(i|sub|sup)[^>]*>', '', 'g'), '  ', ' ') AS title
+FROM gateway_responses
+WHERE len(regexp_extract_all(response, '<record>')) = 1
+"""
+
+GATEWAY_LEDGER_SQL = f"""
+SELECT pq_id, isbn, author, title FROM (
+  SELECT *, row_number() OVER (PARTITION BY pq_id ORDER BY requested_at, request_id) AS rn
+  FROM ({GATEWAY_ROWS_SQL}) WHERE requested_at < TIMESTAMP '2020-03-06' AND pq_id IS NOT NULL)
+WHERE rn = 1
+"""
