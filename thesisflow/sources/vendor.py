@@ -39,30 +39,29 @@ def decode_fields(entries: Column) -> Column:
     return F.transform(entries, one)
 
 
-def parse_records(rec: Column) -> tuple[Column, Column]:
-    """Decode one record's text; returns (fields, ok)."""
-    dir_end = F.instr(rec, FIELD_END)
-    directory = rec.substr(F.lit(25), dir_end - 25)
-    n = F.floor(F.length(directory) / 12).cast("int")
-    pieces = F.split(rec.substr(dir_end + 1, F.lit(_BIG)), FIELD_END, -1)
-    idx = F.sequence(F.lit(0), n - 1)
-    entries = F.transform(F.when(n > 0, idx).otherwise(F.array().cast("array<int>")), lambda i: F.struct(
-        directory.substr(i * 12 + 1, F.lit(3)).alias("tag"),
-        directory.substr(i * 12 + 4, F.lit(4)).try_cast("int").alias("len"),
-        directory.substr(i * 12 + 8, F.lit(5)).try_cast("int").alias("start"),
-        F.try_element_at(pieces, i + 1).alias("body")))
-    lens = F.transform(entries, lambda e: F.octet_length(e["body"]) + 1)
-    offsets_ok = F.forall(F.transform(entries, lambda e, i: F.struct(
-        e.alias("e"), F.aggregate(F.slice(F.concat(F.array(F.lit(0)), lens), 1, i + 1),
-                                  F.lit(0), lambda acc, x: acc + x).alias("off"))),
-        lambda x: (x["e"]["len"] == F.octet_length(x["e"]["body"]) + 1) & (x["e"]["start"] == x["off"]))
-    leader = rec.substr(1, 24)
-    ok = ((F.length(leader) == 24) & (dir_end > 25) & (F.length(directory) % 12 == 0)
-          & (leader.substr(1, 5).try_cast("int") == F.octet_length(rec) + 1)
-          & (leader.substr(13, 5).try_cast("int") == dir_end)
-          & (F.size(pieces) == n + 1) & (F.element_at(pieces, -1) == "")
-          & offsets_ok)
-    return decode_fields(entries), F.coalesce(ok, F.lit(False))
+def directory_entries(directory: Column, pieces: Column) -> Column:
+    """Pair each 12-character directory entry with its field body.
+
+    The per-element values enter the lambda as its own arguments, so each
+    record's text is split once, however many fields it has.
+    """
+    slots = F.regexp_extract_all(directory, F.lit("(?s).{12}"), 0)
+    return F.zip_with(slots, F.slice(pieces, 1, F.size(slots)), lambda d, body: F.struct(
+        d.substr(1, 3).alias("tag"),
+        d.substr(4, 4).try_cast("int").alias("len"),
+        d.substr(8, 5).try_cast("int").alias("start"),
+        body.alias("body")))
+
+
+def offsets_agree(entries: Column) -> Column:
+    """Every directory length and offset matches the bytes, in one pass."""
+    start = F.struct(F.lit(0).alias("pos"), F.lit(True).alias("ok"))
+
+    def step(acc, e):
+        size = F.octet_length(e["body"]) + 1
+        return F.struct((acc["pos"] + size).alias("pos"),
+                        (acc["ok"] & (e["len"] == size) & (e["start"] == acc["pos"])).alias("ok"))
+    return F.aggregate(entries, start, step, lambda acc: acc["ok"])
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -74,6 +73,31 @@ def split_records(files: DataFrame) -> DataFrame:
             .select("source_file", "received_at", (F.col("_pos") + 1).alias("record_pos"), "rec"))
 
 
+def decode_records(recs: DataFrame) -> DataFrame:
+    """Adds ``fields`` (NULL for a damaged record) and ``ok`` to rows with ``rec``.
+
+    Stages: locate the directory, split the field area once, pair entries
+    with bodies, then check lengths and decode.  Leader lengths and every
+    directory entry are checked against the bytes.
+    """
+    dir_end = F.instr(F.col("rec"), FIELD_END)
+    located = recs.withColumn("_dir_end", dir_end)
+    parts = located.select(
+        "*", F.col("rec").substr(F.lit(25), F.col("_dir_end") - 25).alias("_directory"),
+        F.split(F.col("rec").substr(F.col("_dir_end") + 1, F.lit(_BIG)), FIELD_END, -1).alias("_pieces"))
+    paired = parts.withColumn("_entries", directory_entries(F.col("_directory"), F.col("_pieces")))
+    leader = F.col("rec").substr(1, 24)
+    n = F.size("_entries")
+    ok = ((F.length(leader) == 24) & (F.col("_dir_end") > 25) & (F.length("_directory") % 12 == 0)
+          & (leader.substr(1, 5).try_cast("int") == F.octet_length("rec") + 1)
+          & (leader.substr(13, 5).try_cast("int") == F.col("_dir_end"))
+          & (F.size("_pieces") == n + 1) & (F.element_at("_pieces", -1) == "")
+          & offsets_agree(F.col("_entries")))
+    checked = paired.withColumn("ok", F.coalesce(ok, F.lit(False)))
+    return (checked.withColumn("fields", F.when(F.col("ok"), decode_fields(F.col("_entries"))))
+            .drop("_dir_end", "_directory", "_pieces", "_entries"))
+
+
 def vendor_campus(source_file: Column) -> Column:
     """The campus name in ``UC <name> MARC ...``."""
     return F.regexp_extract(source_file, r"UC (.*?) MARC", 1)
@@ -86,13 +110,13 @@ def scan_vendor_catalog(vendor_files: DataFrame, campuses: DataFrame) -> DataFra
     lengths disagree has NULL fields and ``error = 'bad_record'``.
     """
     files = vendor_files.filter(F.lower(F.col("source_file")).endswith("unx"))
-    recs = split_records(files)
-    fields, ok = parse_records(F.col("rec"))
+    recs = decode_records(split_records(files))
+    # campuses is a fixed ten-row dimension table.
     dims = F.broadcast(campuses.select(F.col("vendor_name").alias("_vendor"), F.col("campus")))
     out = (recs.select("source_file", "received_at", "record_pos",
                        F.overlay(F.col("rec").substr(1, 24), F.lit("a"), 10, 1).alias("leader"),
-                       F.when(ok, fields).alias("fields"),
-                       F.when(~ok, F.lit("bad_record")).alias("error"),
+                       "fields",
+                       F.when(~F.col("ok"), F.lit("bad_record")).alias("error"),
                        vendor_campus(F.col("source_file")).alias("_vendor"))
            .join(dims, "_vendor", "left"))
     record_id = F.try_element_at(F.filter("fields", lambda f: f["tag"] == "001"), F.lit(1))["value"]
