@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thesisflow.functions.binding import evaluated_once
 from thesisflow.functions.text import normalize_space
 
 _FIELDS = """controlfield: ARRAY<STRUCT<_tag: STRING, _VALUE: STRING>>,
@@ -48,8 +49,8 @@ def parse_gateway_responses(responses: DataFrame) -> DataFrame:
     Zero or several hits, and malformed replies, give no row.
     """
     parsed = responses.select("request_id", "requested_at",
-                              F.from_xml(F.regexp_replace("response", INLINE_ELEMENTS, ""),
-                                         RESPONSE_SCHEMA, RESPONSE_OPTIONS).alias("r"))
+                              evaluated_once(F.from_xml(F.regexp_replace("response", INLINE_ELEMENTS, ""),
+                                                        RESPONSE_SCHEMA, RESPONSE_OPTIONS)).alias("r"))
     hits = F.col("r.records.record")
     one = parsed.filter(F.col("r._corrupt_record").isNull() & (F.size(hits) == 1))
     rec = F.try_element_at(hits, F.lit(1))["recordData"]["record"]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thesisflow.functions.binding import evaluated_once
+
 _NAME = "STRUCT<DISS_surname: STRING, DISS_fname: STRING, DISS_middle: STRING, DISS_suffix: STRING>"
 
 # The parts of a submission document that the jobs read.  Attributes carry a
@@ -41,7 +43,7 @@ def parse_submissions(docs: DataFrame) -> DataFrame:
     Returns the input columns (minus ``xml``) plus ``submission`` (NULL when the
     document is malformed) and ``error`` ('malformed_xml' or NULL).
     """
-    parsed = docs.withColumn("_s", F.from_xml(F.col("xml"), SUBMISSION_SCHEMA, XML_OPTIONS))
+    parsed = docs.withColumn("_s", evaluated_once(F.from_xml(F.col("xml"), SUBMISSION_SCHEMA, XML_OPTIONS)))
     bad = F.col("xml").isNull() | F.col("_s._corrupt_record").isNotNull()
     keep = [c for c in docs.columns if c not in ("xml", "error")]
     return parsed.select(

@@ -11,6 +11,26 @@ TABLE_NAMES = (
 )
 
 
+# Tables whose rows carry whole documents (submission XML, search replies,
+# ISO 2709 files) that the jobs parse; parsing is the CPU-heavy part of every
+# job that reads them.
+DOCUMENT_TABLES = ("etd_archives", "gateway_responses", "vendor_files")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when the scan yields fewer splits.
+
+    A cluster reading many large files already has more splits than cores and
+    gets ``df`` unchanged.  A small table stored as one row group would
+    otherwise be parsed by a single task.  Filters and column pruning still
+    reach the scan through the round-robin repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 class Tables:
     """Lazily opened input tables below one folder (``<root>/<name>.parquet``)."""
 
@@ -21,7 +41,8 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+            df = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+            self._cache[name] = spread(df) if name in DOCUMENT_TABLES else df
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
