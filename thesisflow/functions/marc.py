@@ -14,14 +14,34 @@ def lit_or(v) -> Column:
     return v if isinstance(v, Column) else F.lit(v)
 
 
+# Subfields and control fields built from plain text only, kept by their
+# text.  Column expressions are immutable, so one may appear in any number of
+# records' rules; reusing them keeps building a profile's rules cheap.
+_CONSTANT_PARTS: dict[tuple, Column] = {}
+
+
+def _constant(key: tuple, build) -> Column:
+    if key not in _CONSTANT_PARTS:
+        _CONSTANT_PARTS[key] = build()
+    return _CONSTANT_PARTS[key]
+
+
 def sub(code: str, value) -> Column:
-    return F.struct(F.lit(code).alias("code"), lit_or(value).cast("string").alias("value"))
+    def build():
+        return F.struct(F.lit(code).alias("code"), lit_or(value).cast("string").alias("value"))
+    if isinstance(value, str):
+        return _constant(("sub", code, value), build)
+    return build()
 
 
 def control(tag: str, value) -> Column:
-    return F.struct(F.lit(tag).alias("tag"), F.lit(None).cast("string").alias("ind1"),
-                    F.lit(None).cast("string").alias("ind2"), lit_or(value).cast("string").alias("value"),
-                    F.lit(None).cast(_NO_SUBS).alias("subfields"))
+    def build():
+        return F.struct(F.lit(tag).alias("tag"), F.lit(None).cast("string").alias("ind1"),
+                        F.lit(None).cast("string").alias("ind2"), lit_or(value).cast("string").alias("value"),
+                        F.lit(None).cast(_NO_SUBS).alias("subfields"))
+    if isinstance(value, str):
+        return _constant(("control", tag, value), build)
+    return build()
 
 
 def data(tag: str, ind1, ind2, subs) -> Column:

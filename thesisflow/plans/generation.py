@@ -14,6 +14,7 @@ from thesisflow.operators.generate import generate_records
 from thesisflow.operators.outbox import record_deliveries
 from thesisflow.operators.routing import catalog_readiness
 from thesisflow.plans.common import job_folder, write_table
+from thesisflow.session import run_folder
 from thesisflow.plans.intake import submissions
 from thesisflow.plans.ledgers import Ledgers
 from thesisflow.schemas import RECORD_COLUMNS
@@ -50,8 +51,11 @@ def generate_catalog_ucsd(spark: SparkSession, tables_dir: str, as_of: dt.date =
 
 
 def all_generated(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF) -> DataFrame:
+    """Records of every generating campus.  The ready submissions are stored
+    once, so the documents are parsed once rather than once per campus."""
     t = Tables(spark, tables_dir)
-    ready = ready_submissions(spark, tables_dir, as_of)
+    ready = write_table(ready_submissions(spark, tables_dir, as_of),
+                        f"{run_folder(spark, 'ready_submissions')}/ready")
     out = None
     for campus in settings.GENERATING_CAMPUSES:
         part = generate_records(ready, campus, as_of, t.subjects)

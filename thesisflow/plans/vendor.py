@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from thesisflow.operators.vendor import (
     accepted_records, gate_vendor_files, standardize_author_names, validate_vendor_records)
 from thesisflow.operators.rewrite import rewrite_records
 from thesisflow.plans.common import job_folder, write_table
+from thesisflow.session import run_folder
 from thesisflow.plans.ledgers import Ledgers
 from thesisflow.sinks.catalog import export_catalog_binary, export_catalog_xml
 from thesisflow.sources.catalog_xml import read_collection_texts, scan_catalog_xml
@@ -32,18 +34,27 @@ class VendorBatch:
         self.tables = self.ledgers.tables
         self._deliveries = deliveries
         self.on_receipt = on_receipt
+        self._folder = run_folder(spark, "vendor_batch")
 
-    @property
+    @cached_property
     def records(self) -> DataFrame:
-        return scan_vendor_catalog(self.tables.vendor_files, self.tables.campuses)
+        """Decoded records, stored once: validation, gating and rewriting all
+        read them, and each would otherwise decode the files again."""
+        return write_table(scan_vendor_catalog(self.tables.vendor_files, self.tables.campuses),
+                           f"{self._folder}/records")
 
-    @property
+    @cached_property
     def matches(self) -> DataFrame:
+        """Pending matches, stored once (they join four ledgers, one of them
+        parsed from every submission document)."""
         led = self.ledgers
         d = led.deliveries if self._deliveries is None else self._deliveries
         if self.on_receipt:
-            d = d.limit(0)
-        return pending_vendor_matches(led.gateway, led.ingests, led.metadata, led.links, d)
+            # Judged on receipt: no delivery is excluded up front; the check
+            # against the log as of each file's arrival happens in validation.
+            d = d.filter(F.lit(False))
+        return write_table(pending_vendor_matches(led.gateway, led.ingests, led.metadata, led.links, d),
+                           f"{self._folder}/matches")
 
     @property
     def delivery_log(self) -> DataFrame:
@@ -103,7 +114,8 @@ def read_catalog_xml(spark: SparkSession, path: str, campuses: DataFrame) -> Dat
     return scan_catalog_xml(read_collection_texts(spark, path), campuses)
 
 
-def rewritten(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF) -> DataFrame:
+def rewritten(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF,
+              campuses: list[str] | None = None) -> DataFrame:
     """Vendor records that pass their own checks, rewritten by their campus's rule.
 
     The whole-file gate of :func:`vendor_rewrite_run` is not applied here, so
@@ -114,19 +126,19 @@ def rewritten(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DE
     valid = (vb.records.join(vb.errors.filter(F.col("error").isNull()).select("source_file", "record_pos"),
                              ["source_file", "record_pos"], "left_semi")
              .withColumn("day", F.to_date("received_at")).withColumn("origin", F.lit("vendor")))
-    return rewrite_records(valid, vb.matches, vb.tables.subjects)
+    return rewrite_records(valid, vb.matches, vb.tables.subjects, campuses)
 
 
 def rewrite_catalog_uci(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF) -> DataFrame:
-    return rewritten(spark, tables_dir, as_of).filter(F.col("campus") == "uci")
+    return rewritten(spark, tables_dir, as_of, ["uci"])
 
 
 def rewrite_catalog_ucm(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF) -> DataFrame:
-    return rewritten(spark, tables_dir, as_of).filter(F.col("campus") == "ucmerced")
+    return rewritten(spark, tables_dir, as_of, ["ucmerced"])
 
 
 def rewrite_catalog_ucsc(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF) -> DataFrame:
-    return rewritten(spark, tables_dir, as_of).filter(F.col("campus") == "ucsc")
+    return rewritten(spark, tables_dir, as_of, ["ucsc"])
 
 
 def vendor_rewrite_run(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF,
