@@ -108,3 +108,15 @@ def test_author_patterns(spark):
     assert got[2] == ("Rivera, Ana M., ", "by Ana M. Rivera.")
     assert got[3] == ("Rivera Luis, Jr., ", "by Luis Rivera, Jr.")
     assert got[4] == ("", None)
+
+
+def test_wrong_directory_offset_is_flagged(spark):
+    # Made-up damage for the test: the second directory entry's offset is off by one.
+    raw = bytearray(iso_record(REC2))
+    entry = 24 + 12
+    offset = int(raw[entry + 7:entry + 12])
+    raw[entry + 7:entry + 12] = f"{offset + 1:05d}".encode()
+    rows = [("UC Irvine MARC 20200101_000003.UNX", dt.datetime(2020, 1, 2), bytes(raw) + iso_record(REC1))]
+    df = spark.createDataFrame(rows, "source_file string, received_at timestamp_ntz, content binary")
+    got = {r.record_pos: (r.error, r.fields is None) for r in scan_vendor_catalog(df, campuses(spark)).collect()}
+    assert got == {1: ("bad_record", True), 2: (None, False)}
