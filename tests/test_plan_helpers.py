@@ -32,3 +32,11 @@ def test_one_campus_rewrite_equals_full_rewrite(spark, small):
     one = rewritten(spark, small, campuses=["ucsc"]).select(*cols)
     got = rows_of_spark(one)
     assert got and got == rows_of_spark(full)
+
+
+def test_submissions_parse_each_document_once(spark, small, capsys):
+    from thesisflow.plans.intake import submissions
+    capsys.readouterr()
+    submissions(spark, small).explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("from_xml(") == 1
