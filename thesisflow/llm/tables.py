@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +34,8 @@ def small_side(df: DataFrame) -> DataFrame:
     A larger one is left to a shuffled join, whose hot keys adaptive execution splits.
     """
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def tokenizer_file(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
+    """A vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    return f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
