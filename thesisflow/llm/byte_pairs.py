@@ -52,6 +52,12 @@ FROM tokens JOIN (SELECT word, max(step) AS step FROM tokens GROUP BY word) USIN
 JOIN vocabulary USING (id) GROUP BY word ORDER BY word"""
 
 
+DECODE_SQL = """
+SELECT texts.text, coalesce(string_agg(bytes, '' ORDER BY pos), '') AS decoded
+FROM texts LEFT JOIN (SELECT text, unnest(ids) AS id, generate_subscripts(ids, 1) AS pos FROM texts) USING (text)
+LEFT JOIN vocabulary USING (id) GROUP BY texts.text ORDER BY texts.text"""
+
+
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     """Tokens and their ranks from a file of base64 tokens and numbers (a vocabulary of fixed size)."""
     rows = spark.read.text(path).filter("value <> ''").collect()
@@ -160,6 +166,12 @@ class PairEncoder:
                 part = slice(ends[i], ends[i + 1])
                 yield np.frombuffer(b"".join(ids[part]), dtype=np.int32), b"".join(texts[part])
 
+    def decode(self, column: pa.Array) -> list[bytes]:
+        """The bytes that each list of token ids stands for."""
+        self.db.register("texts", pa.table({"text": np.arange(len(column)), "ids": column}))
+        found = self.db.sql(DECODE_SQL).fetchall()
+        return [text.encode("latin-1") for _, text in found]
+
 
 def _cut_points(data: np.ndarray) -> np.ndarray:
     """Positions of single spaces between visible characters: the split pattern always begins a piece there."""
@@ -186,7 +198,7 @@ def _encoder(ranks) -> PairEncoder:
 
 
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Token ids of every whole text, and the text that they decode to: doc_id, ids, decoded (binary).
+    """Token ids of every whole text: doc_id, ids.
 
     ``ranks_path`` names a file of base64 tokens and ranks.  Special tokens are ordinary text.  Null and empty texts
     have no tokens, repeated rows stay, other columns are ignored, and an empty table gives an empty result.
@@ -195,16 +207,23 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def encode(batches):
         for batch in batches:
-            ids, decoded = [], []
-            for tokens, text in _encoder(ranks).encode(batch.column("text")):
-                ids.append(tokens)
-                decoded.append(text)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.binary())],
-                ["doc_id", "ids", "decoded"])
+            ids = [tokens for tokens, _ in _encoder(ranks).encode(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))],
+                                             ["doc_id", "ids"])
 
-    return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(encode, "doc_id long, ids array<int>, decoded binary"))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
+
+
+def decode_documents(tokens: DataFrame, ranks_path: str) -> DataFrame:
+    """Texts of token ids ``(doc_id, ids)``, by an ordered aggregation: doc_id, text (binary; empty without ids)."""
+    ranks = tokens.sparkSession.sparkContext.broadcast(read_ranks(tokens.sparkSession, ranks_path))
+
+    def decode(batches):
+        for batch in batches:
+            texts = _encoder(ranks).decode(batch.column("ids"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], ["doc_id", "text"])
+
+    return tokens.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text binary")
 
 
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:

@@ -189,18 +189,8 @@ def _verify(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(verify, "a long, b long")
 
 
-def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Component of every document under the links ``100 * |A & B| >= percent * |A | B|``.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Words are runs of anything but ASCII white
-    space, with A-Z in lower case.  A text of fewer than ``width`` words has its whole word sequence as its one
-    shingle.  Null, empty and blank texts have no shingle and link with nothing.  Repeated rows stay separate rows of
-    one component; a row without ``doc_id`` takes part, and its component is named by the others (null if it has
-    none).  An empty table gives an empty result.
-
-    Returns one row per input row: doc_id, n_shingles, component_id (the least doc_id it is linked to, over any
-    number of links, itself included).  Sets are compared by 64-bit shingle hashes.
-    """
+def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """One row per document: doc_id, text_key, n_shingles, component (null without shingles), component_id."""
     rows = stored(_sketch(docs, width, percent), "jaccard_rows")
     classes = (rows.filter("class is not null").groupBy("class")
                .agg(F.min("doc_id").alias("least_id"), F.min("text_key").alias("text_key"),
@@ -238,9 +228,47 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     named = classes.join(found, F.col("class") == F.col("node"), "left").select(
         "class", "least_id", F.coalesce("component", "class").alias("component"))
     names = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    label = stored(named.join(names, "component").select("class", "component_id"), "jaccard_components")
-    return (rows.select("doc_id", "n_shingles", "class").join(label, "class", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    label = stored(named.join(names, "component").select("class", "component", "component_id"), "jaccard_components")
+    return (rows.drop("prefix").join(label, "class", "left")
+            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+            .select("doc_id", "text_key", "n_shingles", "component", "component_id"))
+
+
+def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Component of every document under the links ``100 * |A & B| >= percent * |A | B|``.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Words are runs of anything but ASCII white
+    space, with A-Z in lower case.  A text of fewer than ``width`` words has its whole word sequence as its one
+    shingle.  Null, empty and blank texts have no shingle and link with nothing.  Repeated rows stay separate rows of
+    one component; a row without ``doc_id`` takes part, and its component is named by the others (null if it has
+    none).  An empty table gives an empty result.
+
+    Returns one row per input row: doc_id, n_shingles, component_id (the least doc_id it is linked to, over any
+    number of links, itself included).  Sets are compared by 64-bit shingle hashes.
+    """
+    return _components(docs, width, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each component: the one with the least doc_id, and once if its row repeats.
+
+    Documents without words are linked with nothing and all stay.
+    """
+    key = ["doc_id", "text_key"]
+    found = stored(_components(docs, width, percent).filter("component is not null")
+                   .groupBy("component", *key).agg(F.count("*").alias("times")), "jaccard_documents")
+    first = found.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), *key)).alias("first"))
+    first = first.select("component", F.col("first.doc_id").alias("doc_id"), F.col("first.text_key").alias("text_key"))
+    same = "a.component = b.component and a.doc_id <=> b.doc_id and a.text_key = b.text_key"
+    gone = found.alias("a").join(first.alias("b"), F.expr(same), "left_anti").select(*key)
+    again = found.filter("times > 1").select(*key)
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                       F.xxhash64("text").alias("text_key"))
+    match = "d.doc_id <=> g.doc_id and d.text_key = g.text_key"
+    kept = rows.alias("d").join(gone.alias("g"), F.expr(match), "left_anti")
+    once = kept.alias("d").join(again.alias("g"), F.expr(match), "left_anti")
+    twice = kept.alias("d").join(again.alias("g"), F.expr(match), "left_semi").dropDuplicates(key)
+    return once.union(twice).select("row.*")
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ by exact cosine products, block by block, and its nearest neighbours vote with t
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thesisflow.llm import tables
@@ -118,26 +119,30 @@ def fit(sample: pa.Table) -> NeighbourModel:
     return model
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, cut: float = 0.7) -> DataFrame:
-    """Score every document's quality between 0 and 1 and predict label 1 from ``cut`` on.
+def quality_score(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
+    """A function that scores a text column between 0 and 1, learnt from ``docs`` and ``labels``.
 
-    ``docs`` needs doc_id and text, ``labels`` doc_id and quality (0 or 1).  Whole texts are read, of any length.
-    Null and empty texts are scored like a text without terms.  Repeated rows get equal scores, an empty table gives
-    an empty result, and without any labels every score is 0.5.  Returns doc_id, held_out, score, predicted.
+    ``docs`` needs doc_id and text, ``labels`` doc_id and quality (0 or 1).  Whole texts are read, of any length.  Null
+    and empty texts are scored like a text without terms.  Without any labels every score is 0.5.
     """
     model = docs.sparkSession.sparkContext.broadcast(fit(labelled_sample(docs, labels, "quality")))
 
-    def score(batches):
-        for batch in batches:
-            scores = [model.value.score(term_counts(data, offsets))
-                      for _, data, offsets in text_groups(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.concatenate(scores) if scores else [], pa.float64())],
-                ["doc_id", "score"])
-
-    return (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
-            .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
-                    (F.col("score") >= cut).cast("int").alias("predicted")))
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        parts = [model.value.score(term_counts(data, offsets)) for _, data, offsets in text_groups(text)]
+        return pa.array(np.concatenate(parts) if parts else [], pa.float64())
+
+    return score
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, cut: float = 0.7) -> DataFrame:
+    """Quality of every document: doc_id, held_out, score, predicted (1 from ``cut`` on).
+
+    Repeated rows get equal scores, other columns are ignored, and an empty table gives an empty result.
+    """
+    score = quality_score(docs, labels)
+    return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= cut).cast("int")))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,9 +10,11 @@ the worst windows of each clean document as counterexamples.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thesisflow.llm import tables
@@ -247,26 +249,30 @@ def fit(sample: pa.Table, seed: int = 5) -> ToxicityNetwork:
     return net
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, cut: float = 0.3) -> DataFrame:
-    """Score every document's toxicity between 0 and 1 and predict label 1 from ``cut`` on.
+def toxicity_score(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
+    """A function that scores a text column between 0 and 1, learnt from ``docs`` and ``labels``.
 
-    ``docs`` needs doc_id and text, ``labels`` doc_id and toxic (0 or 1).  Whole texts are read, of any length.
-    Null and empty texts are scored like a text without any known word.  Repeated rows get equal scores, an empty
-    table gives an empty result, and without toxic labels nothing is predicted toxic.  Returns doc_id, held_out,
-    score, predicted.
+    ``docs`` needs doc_id and text, ``labels`` doc_id and toxic (0 or 1).  Whole texts are read, of any length.  Null
+    and empty texts are scored like a text without any known word.  Without toxic labels every score is near 0.
     """
     net = docs.sparkSession.sparkContext.broadcast(fit(labelled_sample(docs, labels, "toxic")))
 
-    def score(batches):
-        for batch in batches:
-            scores = [net.value.scores(data, offsets) for _, data, offsets in text_groups(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.concatenate(scores) if scores else [], pa.float64())],
-                ["doc_id", "score"])
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        parts = [net.value.scores(data, offsets) for _, data, offsets in text_groups(text)]
+        return pa.array(np.concatenate(parts) if parts else [], pa.float64())
+
+    return score
+
 
-    return (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
-            .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
-                    (F.col("score") >= cut).cast("int").alias("predicted")))
+def toxicity_scores(docs: DataFrame, labels: DataFrame, cut: float = 0.3) -> DataFrame:
+    """Toxicity of every document: doc_id, held_out, score, predicted (1 from ``cut`` on).
+
+    Repeated rows get equal scores, other columns are ignored, and an empty table gives an empty result.
+    """
+    score = toxicity_score(docs, labels)
+    return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= cut).cast("int")))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
