@@ -46,8 +46,8 @@ def record_types(pages: DataFrame) -> DataFrame:
 
 
 def _segments(payload: Column, size: int) -> Column:
-    """The payload in pieces of ``size`` bytes, also cut wherever it holds what looks like the start of a record."""
-    whole = F.split(F.decode(payload, "ISO-8859-1"), f"(?<={END})(?={VERSION})".replace(".", "\\."))
+    """The payload in pieces of ``size`` bytes, also cut inside whatever looks like the start of a record."""
+    whole = F.split(F.decode(payload, "ISO-8859-1"), f"(?<={VERSION[0]})(?={VERSION[1:]})".replace(".", "\\."))
     return F.flatten(F.transform(whole, lambda part: F.transform(
         F.sequence(F.lit(0), F.greatest(F.lit(0), F.floor((F.length(part) - 1) / size)).cast("int")),
         lambda i: F.encode(F.substring(part, i * size + 1, F.lit(size)), "ISO-8859-1"))))
