@@ -1,8 +1,8 @@
 """Grouped prefix join: link documents whose word-shingle sets are similar.
 
 1. Every document's set of shingles is hashed.  Equal sets are one class from here on, so copies cost one row.
-2. Shingles are ordered from rare to common.  Two sets that reach the threshold share one of the first
-   ``n - ceil(threshold * n) + 1`` shingles of each (the prefix), so only those are joined.
+2. Shingles are ordered from rare to common.  Two sets that reach the threshold share ``SHARED`` of the first
+   ``n - ceil(threshold * n) + SHARED`` shingles of each (the prefix), so only those are joined.
 3. Classes whose prefixes largely agree form one group.  The prefix join runs between groups: a family of
    thousands of near copies meets another group once, not once per member and shingle.
 4. Each surviving pair of groups is expanded in bounded blocks of members, and the whole sets are intersected.
@@ -31,6 +31,8 @@ COUNTERS = 1 << 20
 SLICE = 1 << 14
 # Members of a block hold about this many shingles together (8 bytes each).
 BLOCK_SHINGLES = 1 << 17
+# Shingles that two prefixes must have in common.  More make the prefixes longer and chance meetings rarer.
+SHARED = 3
 # A class joins the group of the class it shares this part of its prefix with.
 GROUP_SHARE = 0.3
 
@@ -72,7 +74,7 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _prefix_length(n: int, percent: int) -> int:
-    return n - -(-percent * n // 100) + 1
+    return min(n, n - -(-percent * n // 100) + SHARED)
 
 
 def _sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -104,15 +106,15 @@ def _sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
             .mapInArrow(sketch, "doc_id long, text_key long, n_shingles long, class long, prefix array<long>"))
 
 
-def _groups(postings: DataFrame) -> DataFrame:
+def _groups(postings: DataFrame, sizes: DataFrame) -> DataFrame:
     """The group of each class: the least class that it shares much of its prefix with, else itself."""
     centre = postings.groupBy("token").agg(F.min("class").alias("centre"))
     votes = (postings.join(centre, "token").groupBy("class", "centre")
-             .agg(F.count("*").alias("shared"), F.first("k").alias("k")))
-    best = votes.groupBy("class").agg(F.max(F.struct("shared", (-F.col("centre")).alias("order"), "centre")).alias("v"),
-                                      F.first("k").alias("k"))
-    return best.select("class", F.when(F.col("v.shared") >= GROUP_SHARE * F.col("k"), F.col("v.centre"))
-                       .otherwise(F.col("class")).alias("group"))
+             .agg(F.count("*").alias("shared")))
+    best = votes.groupBy("class").agg(F.max(F.struct("shared", (-F.col("centre")).alias("order"), "centre")).alias("v"))
+    return best.join(sizes, "class").select(
+        "class", "n", "text_key", F.when(F.col("v.shared") >= GROUP_SHARE * F.col("k"), F.col("v.centre"))
+        .otherwise(F.col("class")).alias("group"))
 
 
 def _blocks(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
@@ -192,16 +194,16 @@ def _verify(pairs: DataFrame, percent: int) -> DataFrame:
 def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """One row per document: doc_id, text_key, n_shingles, component (null without shingles), component_id."""
     rows = stored(_sketch(docs, width, percent), "jaccard_rows")
-    classes = (rows.filter("class is not null").groupBy("class")
+    filled = rows.filter("class is not null")
+    classes = (filled.groupBy("class")
                .agg(F.min("doc_id").alias("least_id"), F.min("text_key").alias("text_key"),
-                    F.first("n_shingles").alias("n")))
-    one_each = rows.filter("class is not null").select("class", "text_key", "prefix").join(
-        classes.select("class", "text_key"), ["class", "text_key"], "left_semi")
-    postings = (one_each.select("class", F.size("prefix").alias("k"), F.explode("prefix").alias("token")))
-    shared = postings.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
-    postings = stored(postings.join(shared.select("token"), "token").distinct(), "jaccard_postings")
-
-    groups = stored(_groups(postings).join(classes, "class"), "jaccard_groups")
+                    F.first("n_shingles").alias("n"), F.max(F.size("prefix")).alias("k")))
+    postings = filled.dropDuplicates(["class"]).select("class", F.explode("prefix").alias("token"))
+    # Most shingles of a prefix occur in no other one.
+    shared = postings.groupBy("token").agg(F.count("*").alias("sets")).filter("sets > 1").select("token")
+    postings = stored(postings.join(shared, "token"), "jaccard_postings")
+
+    groups = stored(_groups(postings, classes), "jaccard_groups")
     sizes = groups.groupBy("group").agg(
         F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("members"))
     held = postings.join(groups.select("class", "group", "n"), "class").groupBy("token", "group").agg(
@@ -211,7 +213,10 @@ def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
     meet = (left.join(right, "token")
             .filter("group_a < group_b")
             .filter(f"100 * most_a >= {percent} * least_b and 100 * most_b >= {percent} * least_a")
-            .select("group_a", "group_b").distinct()
+            .groupBy("group_a", "group_b")
+            .agg(F.count("*").alias("common"), F.min(F.least("least_a", "least_b")).alias("least"))
+            .filter(F.col("common") >= F.least(F.lit(SHARED), F.ceil(F.col("least") * percent / 100)))
+            .select("group_a", "group_b")
             .union(sizes.filter("members > 1").select("group", F.col("group"))))
     meet = stored(meet, "jaccard_pairs")
 
