@@ -30,6 +30,7 @@ SURPRISE = 3.5  # standard deviations from chance that give a word or beginning
 LEAN = 1.5  # least log-odds of such a word: the subject or language of toxic texts leans less
 EXAMPLES = 3  # windows of a document that training looks at
 EPOCHS = 16
+SAMPLE = 1500, 20_000  # bounds of the training sample: documents of each class, characters of one text
 
 
 def word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -255,7 +256,7 @@ def toxicity_score(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Col
     ``docs`` needs doc_id and text, ``labels`` doc_id and toxic (0 or 1).  Whole texts are read, of any length.  Null
     and empty texts are scored like a text without any known word.  Without toxic labels every score is near 0.
     """
-    net = docs.sparkSession.sparkContext.broadcast(fit(labelled_sample(docs, labels, "toxic")))
+    net = docs.sparkSession.sparkContext.broadcast(fit(labelled_sample(docs, labels, "toxic", *SAMPLE)))
 
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
