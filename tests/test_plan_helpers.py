@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from thesisflow.functions.binding import evaluated_once
 from thesisflow.plans.vendor import rewritten
-from thesisflow.sources.tables import spread
 from oracle import rows_of_spark
 
 
@@ -17,15 +16,6 @@ def test_evaluated_once_keeps_every_row(spark):
     assert rows_of_spark(bound.filter(F.col("parts").isNull()).select("id")) == [(2,)]
 
 
-def test_spread_keeps_rows(spark):
-    df = spark.createDataFrame([(i, f"doc {i}") for i in range(50)], "id int, text string").coalesce(1)
-    out = spread(df)
-    assert out.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert rows_of_spark(out) == rows_of_spark(df)
-    wide = df.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide) is wide
-
-
 def test_one_campus_rewrite_equals_full_rewrite(spark, small):
     cols = ["source_file", "record_pos", "campus", "leader", "fields", "error"]
     full = rewritten(spark, small).filter(F.col("campus") == "ucsc").select(*cols)

@@ -19,8 +19,12 @@ LEDGER_ORDER = ["landed_at", "filename", "member"]
 
 
 def parsed_submissions(archives: DataFrame) -> DataFrame:
-    """Parsed submission documents (repeats kept), with ``error`` for bad ones."""
-    return parse_submissions(submission_documents(archives))
+    """Parsed submission documents, with ``error`` for bad ones.
+
+    Listings repeat; equal rows are dropped before parsing, and that shuffle also spreads the parsing.
+    """
+    docs = submission_documents(archives).dropDuplicates(["filename", "member", "landed_at", "xml"])
+    return parse_submissions(docs)
 
 
 def submissions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,9 +26,11 @@ from thesisflow.sources.tables import Tables
 GATEWAY_COLUMNS = ["pq_id", "isbn", "author", "title"]
 
 
-def gateway_ledger(parsed: DataFrame, as_of: dt.date) -> DataFrame:
-    """One row per vendor id from its earliest single-hit response up to ``as_of``."""
-    rows = parsed.filter(before_day_end(F.col("requested_at"), as_of) & F.col("pq_id").isNotNull())
+def gateway_ledger(parsed: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """One row per vendor id from its earliest single-hit response, up to ``as_of`` if given."""
+    rows = parsed.filter(F.col("pq_id").isNotNull())
+    if as_of:
+        rows = rows.filter(before_day_end(F.col("requested_at"), as_of))
     return earliest_per_key(rows.select("requested_at", "request_id", *GATEWAY_COLUMNS), "pq_id",
                             ["requested_at", "request_id"]).select(*GATEWAY_COLUMNS)
 

@@ -13,7 +13,8 @@ def incremental_intake(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Stream every landed archive into the ledger and return the final ledger."""
     folder = job_folder(spark, "incremental_intake", out_dir)
     campuses = Tables(spark, tables_dir).campuses
-    q = start_incremental_intake(spark, tables_dir, f"{folder}/ledger", f"{folder}/checkpoint", campuses,
-                                 glob="etd_archives.parquet")
+    # The pattern matches the table whether it is one file or a folder of part files.
+    q = start_incremental_intake(spark, f"{tables_dir.rstrip('/')}/etd_archives.parque[t]", f"{folder}/ledger",
+                                 f"{folder}/checkpoint", campuses)
     q.awaitTermination()
     return ledger(spark, f"{folder}/ledger")

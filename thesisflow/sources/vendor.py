@@ -66,7 +66,8 @@ def offsets_agree(entries: Column) -> Column:
 
 def split_records(files: DataFrame) -> DataFrame:
     """One row per record of each file: (source_file, received_at, record_pos, rec)."""
-    text = F.decode(F.col("content"), "UTF-8")
+    # An invalid byte becomes a replacement character; the record's lengths then disagree, which flags it as bad.
+    text = F.make_valid_utf8(F.col("content").cast("string"))
     return (files.select("source_file", "received_at",
                          F.posexplode(F.split(text, RECORD_END, -1)).alias("_pos", "rec"))
             .filter(F.col("rec") != "")

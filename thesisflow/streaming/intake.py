@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from thesisflow.operators.ledger import latest_per_key
 from thesisflow.operators.metadata import METADATA_COLUMNS, clean_metadata, deposit_manifest, flatten_metadata
+from thesisflow.plans.common import write_table
 from thesisflow.plans.intake import LEDGER_ORDER, parsed_submissions
 from thesisflow.sources.submissions import quarantine, valid_submissions
 
@@ -58,9 +59,10 @@ def latest_snapshot(spark: SparkSession, ledger_dir: str, before: int | None = N
 def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ledger_dir: str,
                campuses: DataFrame) -> None:
     """Merge one micro-batch of archive rows into the ledger (one new snapshot)."""
-    parsed = parsed_submissions(batch)
-    valid = valid_submissions(parsed)
     attempt = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    # Stored once: the quarantine, the deposits and the ledger all read the parsed documents.
+    parsed = write_table(parsed_submissions(batch), f"{ledger_dir}/parsed/{attempt}")
+    valid = valid_submissions(parsed)
     quarantine(parsed).write.parquet(f"{ledger_dir}/quarantine/{attempt}")
     cleaned = clean_metadata(flatten_metadata(valid)).select(*LEDGER_ORDER, *METADATA_COLUMNS)
     previous = latest_snapshot(spark, ledger_dir, before=batch_id)
@@ -76,12 +78,10 @@ def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ledger_dir:
 
 
 def start_incremental_intake(spark: SparkSession, landing: str, ledger_dir: str, checkpoint: str,
-                             campuses: DataFrame, glob: str | None = None, files_per_batch: int = 1,
+                             campuses: DataFrame, files_per_batch: int = 1000,
                              available_now: bool = True):
     """Start the stream; returns the ``StreamingQuery``."""
     reader = spark.readStream.format("parquet").schema(ARCHIVE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     stream = reader.load(landing)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, bid: fold_batch(spark, df, bid, ledger_dir, campuses)))
