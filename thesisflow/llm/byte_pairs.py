@@ -24,8 +24,10 @@ from thesisflow.llm.textops import text_groups
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encoded cuts that a worker remembers, and words that one query takes.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 QUERY_WORDS = 100_000
+# Tokens of one batch that a task returns, about.
+BATCH_TOKENS = 1 << 20
 # A longer piece is merged outside the query, whose rows grow with the square of a piece's length.
 LONG_PIECE = 256
 
@@ -149,7 +151,8 @@ class PairEncoder:
         self._merge(unmerged, ids, decoded)
         for cut, pieces in zip(cuts, split):
             self.ids[cut] = b"".join([ids[p] for p in pieces])
-            self.decoded[cut] = b"".join([decoded[p] for p in pieces])
+            text = b"".join([decoded[p] for p in pieces])
+            self.decoded[cut] = cut if text == cut else text  # one copy in memory
 
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, bytes]]:
         """Token ids of each text, and the bytes that they decode to."""
@@ -207,9 +210,17 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def encode(batches):
         for batch in batches:
-            ids = [tokens for tokens, _ in _encoder(ranks).encode(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))],
-                                             ["doc_id", "ids"])
+            # Tokens leave in small batches, as those of a whole input batch would take several times its memory.
+            first, ids, size = 0, [], 0
+            for row, (tokens, _) in enumerate(_encoder(ranks).encode(batch.column("text")), start=1):
+                ids.append(tokens)
+                size += len(tokens)
+                if size >= BATCH_TOKENS or row == batch.num_rows:
+                    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                    lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids), pa.int32()))
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, row - first), lists],
+                                                     ["doc_id", "ids"])
+                    first, ids, size = row, [], 0
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
