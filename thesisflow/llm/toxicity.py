@@ -83,11 +83,12 @@ class ToxicityNetwork:
     def known(self, hashes: np.ndarray) -> np.ndarray:
         """Row of each feature's vector, 0 if it has none."""
         rows = np.zeros(hashes.shape, dtype=np.int32)
-        maybe = np.nonzero(self._seen[(hashes >> np.uint64(44)).astype(np.int64)])
-        if len(maybe[0]) and len(self.features):
-            asked = hashes[maybe]
-            at = np.minimum(np.searchsorted(self.features, asked), len(self.features) - 1)
-            rows[maybe] = np.where(self.features[at] == asked, at + 1, 0)
+        for k in range(hashes.shape[1]):
+            maybe = np.flatnonzero(self._seen[(hashes[:, k] >> np.uint64(44)).astype(np.int64)])
+            if len(maybe):
+                asked = hashes[maybe, k]
+                at = np.minimum(np.searchsorted(self.features, asked), len(self.features) - 1)
+                rows[maybe, k] = np.where(self.features[at] == asked, at + 1, 0)
         return rows
 
     def _recur(self, x: np.ndarray, way: str) -> tuple[np.ndarray, list]:
@@ -184,17 +185,24 @@ def _telling_features(hashes: np.ndarray, bounds: np.ndarray, toxic: np.ndarray)
     """
     before = np.concatenate([hashes[:1, 0], hashes[:-1, 0]])
     in_toxic = np.repeat(toxic, np.diff(bounds)).astype(np.uint64)
-    filled = hashes > 0
-    found = hashes[filled]
-    context = mix(found + mix(before + in_toxic)[:, None].repeat(hashes.shape[1], axis=1)[filled])
-    once = np.unique(context, return_index=True)[1]
-    names, at = np.unique(found[once], return_inverse=True)
-    bad = np.bincount(at, weights=np.repeat(in_toxic, filled.sum(axis=1))[once])
-    times = np.bincount(at)
-    share = np.clip(bad.sum() / times.sum(), 1e-3, 1 - 1e-3)
+    before = mix(before + in_toxic)
+    parts = []
+    for column in hashes.T:  # one kind of feature at a time, which keeps memory low
+        filled = np.flatnonzero(column)
+        found = column[filled]
+        once = np.unique(mix(found + before[filled]), return_index=True)[1]
+        own, at = np.unique(found[once], return_inverse=True)
+        parts.append((own, np.bincount(at, weights=in_toxic[filled][once], minlength=len(own)),
+                      np.bincount(at, minlength=len(own))))
+        kept = parts[-1][2] >= 3
+        share = np.clip(parts[-1][1].sum() / max(1, len(once)), 1e-3, 1 - 1e-3)
+        parts[-1] = tuple(part[kept] for part in parts[-1]) + (np.full(kept.sum(), share),)
+    names, bad, times, share = (np.concatenate(part) for part in zip(*parts))
+    order = np.argsort(names, kind="stable")
+    names, bad, times, share = names[order], bad[order], times[order], share[order]
     surprise = (bad - share * times) / np.sqrt(share * (1 - share) * times + 1)
     lean = np.log((bad + 0.5 * share) / (times - bad + 0.5 * (1 - share))) - np.log(share / (1 - share))
-    chosen = np.flatnonzero((times >= 3) & (np.abs(surprise) > SURPRISE) & (np.abs(lean) > LEAN))
+    chosen = np.flatnonzero((np.abs(surprise) > SURPRISE) & (np.abs(lean) > LEAN))
     chosen = np.sort(chosen[np.argsort(-np.abs(surprise[chosen]), kind="stable")[:VOCABULARY]])
     return names[chosen], (lean[chosen] / 4).astype(np.float32)
 
@@ -209,14 +217,16 @@ def fit(sample: pa.Table, seed: int = 5) -> ToxicityNetwork:
         blank.p["bias"][:] = -4.0 if not len(toxic) or toxic.max() == 0 else 4.0
         return blank
     shift = np.cumsum([0] + [len(h) for h, _ in parts])
-    hashes = np.concatenate([h for h, _ in parts])
     bounds = np.concatenate([[0], *[b[1:] + s for (_, b), s in zip(parts, shift)]])
+    hashes = np.concatenate([h for h, _ in parts])
+    del parts
     net = ToxicityNetwork(*_telling_features(hashes, bounds, toxic), seed)
     rows = net.known(hashes)
+    del hashes
     first, end, text = windows(bounds)
 
     # The windows of each text that lean most to toxic texts.
-    lean = np.concatenate([[0], np.cumsum(net.p["vectors"][rows, 0].max(axis=1, initial=0))])
+    lean = np.concatenate([[0], np.cumsum(net.p["vectors"][:, 0][rows].max(axis=1, initial=0))])
     order = np.lexsort((-(lean[np.minimum(first + WINDOW, end)] - lean[first]), text))
     place = np.arange(len(order)) - np.searchsorted(text[order], text[order])
     chosen = order[place < EXAMPLES]
