@@ -68,13 +68,17 @@ def train(docs: DataFrame) -> tuple[DataFrame, list[str], list[float], float]:
     part = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), (size / 3).cast("int") + 1)),
                        lambda i: F.slice("pairs", i, F.ceil(size * 2 / 3).cast("int")))
     positive = known.select("family", F.explode(F.concat(F.array("pairs"), part)).alias("pairs"))
-    # One paragraph each of the documents with the least hashes; those like a notice are no examples of ordinary text.
-    chosen = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * ORDINARY)
+    # Lines of the documents with the least hashes; those like a notice are no examples of ordinary text.  The hashes are
+    # ranked without the texts, so only the chosen documents' word pairs are moved.
+    order = F.xxhash64("doc_id")
+    last = docs.select(order.alias("order")).orderBy("order").limit(2 * ORDINARY).agg(F.max("order")).first()[0]
     every = F.array(*[F.lit(r.pair) for r in known.select(F.explode("pairs").alias("pair")).distinct().collect()])
-    ordinary = (chosen.select("doc_id", F.explode(F.slice(F.split("text", "\n"), 1, 3)).alias("line"))
-                .select("doc_id", word_pairs(F.col("line")).alias("pairs"))
-                .filter(F.size(F.array_intersect("pairs", every)) < 0.5 * F.size("pairs"))
-                .select("doc_id", "pairs").limit(2 * ORDINARY))
+    ordinary = tables.stored(
+        docs.filter(order <= F.lit(last).cast("long"))
+        .select("doc_id", F.explode(F.slice(F.split("text", "\n"), 1, 3)).alias("line"))
+        .select("doc_id", word_pairs(F.col("line")).alias("pairs"))
+        .filter(F.size(F.array_intersect("pairs", every)) < 0.5 * F.size("pairs"))
+        .limit(2 * ORDINARY), "licence_ordinary_lines")
     fold = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))
     classes = [UNKNOWN, *sorted(NOTICES)]
     label = F.array_position(F.array(*map(F.lit, classes)), F.col("family")).cast("double") - 1
