@@ -73,20 +73,26 @@ def heading_parts(name: Column) -> Column:
         q.alias("q"), F.lit("author.").alias("e"))
 
 
-def contributor_headings(submissions: DataFrame) -> DataFrame:
-    """Primary author (first of type primary) and every other author, in order."""
+def split_authors() -> tuple[Column, Column]:
+    """The primary author (the first of that type, else NULL) and every other author, in order."""
     authors = F.coalesce(s("DISS_authorship.DISS_author"),
                          F.array().cast("array<struct<_type:string,DISS_name:struct<DISS_surname:string,"
                                         "DISS_fname:string,DISS_middle:string,DISS_suffix:string>>>"))
     indexed = F.transform(authors, lambda a, i: F.struct(a.alias("a"), i.alias("i")))
     primary = F.try_element_at(F.filter(indexed, lambda x: x["a"]["_type"] == "primary"), F.lit(1))
     others = F.filter(indexed, lambda x: primary.isNull() | (x["i"] != primary["i"]))
+    return primary["a"], F.transform(others, lambda x: x["a"])
+
+
+def contributor_headings(submissions: DataFrame) -> DataFrame:
+    """Headings of the primary author and of every other author, in order."""
+    primary, others = split_authors()
     rows = F.concat(
         F.when(primary.isNotNull(), F.array(F.struct(F.lit("primary").alias("role"), F.lit(1).alias("position"),
-                                                     heading_parts(primary["a"]["DISS_name"]).alias("h"))))
+                                                     heading_parts(primary["DISS_name"]).alias("h"))))
         .otherwise(F.array().cast("array<struct<role:string,position:int,h:struct<a:string,c:string,q:string,e:string>>>")),
         F.transform(others, lambda x, j: F.struct(F.lit("additional").alias("role"), (j + 1).alias("position"),
-                                                   heading_parts(x["a"]["DISS_name"]).alias("h"))))
+                                                   heading_parts(x["DISS_name"]).alias("h"))))
     return (submissions.select(*KEY, F.explode(rows).alias("r"))
             .select(*KEY, "r.role", "r.position", "r.h.a", "r.h.c", "r.h.q", "r.h.e"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from thesisflow import settings
 from thesisflow.functions.dates import before_day_end, day_range
-from thesisflow.operators.ledger import latest_per_key
+from thesisflow.operators.ledger import latest_per_key, versions_per_key
 
 ETD_PROFILES = [f + settings.ETD_PROFILE_SUFFIX for f in settings.ETD_FEEDS]
 
@@ -63,6 +63,14 @@ def normalize_ingests(raw: DataFrame) -> DataFrame:
                 "submit_date", F.to_date("complete_date").alias("complete_date")))
 
 
+def ingest_versions(inv_objects: DataFrame, inv_ingests: DataFrame) -> DataFrame:
+    """The deposit ledger on every day: one row per ARK and day with a job, with ``since`` and ``until``."""
+    jobs = _etd_jobs(inv_ingests).withColumn("day", F.to_date("submit_date"))
+    last_of_day = latest_per_key(jobs, ["inv_object_id", "day"], ["submit_date", "job_id"])
+    raw = last_of_day.join(_objects(inv_objects), "inv_object_id", "inner").select(*RAW_INGEST_COLUMNS)
+    return versions_per_key(normalize_ingests(raw), "merritt_ark", ["submit_date", "job_id"], F.to_date("submit_date"))
+
+
 def ingest_ledger(inv_objects: DataFrame, inv_ingests: DataFrame, as_of: dt.date) -> DataFrame:
     """One row per ARK from its latest ETD job up to ``as_of`` (ties: larger job id).
 

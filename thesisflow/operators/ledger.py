@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -38,6 +38,23 @@ def earliest_per_key(df: DataFrame, key, order) -> DataFrame:
     return _pick_per_key(df, key, order, latest=False)
 
 
+def versions_per_key(df: DataFrame, key, order, day: Column) -> DataFrame:
+    """Every state a last-write-wins ledger went through, one row per key and day of writing.
+
+    Adds ``since``, the day of writing, and ``until``, the day the next version
+    replaced it (NULL for the current one).  A day's rows are combined map-side,
+    so a hot key ranks one row per day.
+    """
+    key = _as_list(key)
+    by_day = latest_per_key(df.withColumn("since", day), [*key, "since"], order)
+    return by_day.withColumn("until", F.lead("since").over(Window.partitionBy(*key).orderBy("since")))
+
+
+def stood_on(day: Column) -> Column:
+    """A row of :func:`versions_per_key` was the current one at the end of ``day``."""
+    return (F.col("since") <= day) & (F.col("until").isNull() | (F.col("until") > day))
+
+
 def upsert_latest(current: DataFrame, batch: DataFrame, key, order) -> DataFrame:
     """Whole-row replace, last write wins.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from thesisflow.functions.text import fold_ascii, strip_accents
 from thesisflow.operators.inventory import INGEST_LEDGER_SQL
+from thesisflow.operators.ledger import stood_on
 from thesisflow.sources.gateway import GATEWAY_LEDGER_SQL
 
 # Characters deleted from a title before searching: punctuation, then Greek letters.
@@ -99,6 +100,30 @@ def pending_vendor_matches(gateway: DataFrame, ingests: DataFrame, metadata: Dat
                     "sales_restrict_remove", "accept_date"))
 
 
+def matches_by_day(wanted: DataFrame, gateway: DataFrame, ingests: DataFrame, metadata: DataFrame,
+                   links: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Pending matches of each wanted ``(isbn, day)``, as the run of that day saw the ledgers.
+
+    ``gateway`` has each entry's first reply day as ``since``; ``ingests``,
+    ``metadata`` and ``links`` hold all versions with ``since`` and ``until``.
+    An ISBN delivered before the day has no match.  Starting from the wanted
+    ISBNs keeps every later join as small as the vendor's files.
+    """
+    day = F.col("day")
+    delivered = deliveries.select(F.col("isbn").alias("_isbn"), F.to_date("date_delivered").alias("_on"))
+    pending = wanted.join(delivered, (F.col("isbn") == F.col("_isbn")) & (F.col("_on") < day), "left_anti")
+    g = (pending.join(gateway.select("isbn", "pq_id", "title", "since"), "isbn").filter(F.col("since") <= day)
+         .select("isbn", "day", "pq_id", "title", fold_ascii("title").alias("_t")))
+    i = ingests.select("merritt_ark", "local_id", fold_ascii("obj_title").alias("_t"), "since", "until")
+    m = metadata.select("local_id", "embargo_code", "sales_restrict_remove", "accept_date", "since", "until")
+    l = links.select(F.col("merritt_ark").alias("_ark"), "eschol_link", "since", "until")
+    return (g.join(i, "_t").filter(stood_on(day)).drop("since", "until")
+            .join(m, "local_id").filter(stood_on(day)).drop("since", "until")
+            .join(l, (F.col("merritt_ark") == F.col("_ark")) & stood_on(day), "left")
+            .select("day", "title", "isbn", "pq_id", "local_id", "eschol_link", "embargo_code",
+                    "sales_restrict_remove", "accept_date"))
+
+
 # Reference SQL (DuckDB) for the default run date.
 HARVEST_CANDIDATES_SQL = f"""
 SELECT merritt_ark, obj_creator, obj_title FROM ({INGEST_LEDGER_SQL}) i

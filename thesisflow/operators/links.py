@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thesisflow.operators.inventory import INGEST_LEDGER_SQL
-from thesisflow.operators.ledger import latest_per_key
+from thesisflow.operators.ledger import latest_per_key, versions_per_key
 
 LINK_COLUMNS = ["eschol_link", "merritt_submit_date", "merritt_ark"]
+LINK_ORDER = ["fetched_on", "merritt_submit_date", "merritt_ark"]
+
+
+def _usable(feed_rows: DataFrame) -> DataFrame:
+    return feed_rows.filter(F.col("error").isNull() & F.col("eschol_link").isNotNull()
+                            & (F.col("eschol_link") != "")).select("fetched_on", *LINK_COLUMNS)
 
 
 def link_ledger(feed_rows: DataFrame, as_of: dt.date) -> DataFrame:
@@ -19,11 +25,13 @@ def link_ledger(feed_rows: DataFrame, as_of: dt.date) -> DataFrame:
     Among rows of that fetch day the largest (merritt_submit_date, merritt_ark)
     wins, so the result does not depend on the order fetches are applied in.
     """
-    good = feed_rows.filter(F.col("error").isNull() & F.col("eschol_link").isNotNull()
-                            & (F.col("eschol_link") != "")
-                            & (F.col("fetched_on") <= F.lit(as_of)))
-    return latest_per_key(good.select("fetched_on", *LINK_COLUMNS), "eschol_link",
-                          ["fetched_on", "merritt_submit_date", "merritt_ark"]).select(*LINK_COLUMNS)
+    good = _usable(feed_rows).filter(F.col("fetched_on") <= F.lit(as_of))
+    return latest_per_key(good, "eschol_link", LINK_ORDER).select(*LINK_COLUMNS)
+
+
+def link_versions(feed_rows: DataFrame) -> DataFrame:
+    """The link ledger on every day: one row per link and fetch, with ``since`` and ``until``."""
+    return versions_per_key(_usable(feed_rows), "eschol_link", LINK_ORDER, F.col("fetched_on"))
 
 
 def link_crosswalk(ingests: DataFrame, links: DataFrame) -> DataFrame:

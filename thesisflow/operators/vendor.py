@@ -9,35 +9,17 @@ from thesisflow import settings
 from thesisflow.sources.vendor import first_subfield
 
 
-def validate_vendor_records(records: DataFrame, matches: DataFrame,
-                            delivered_before_receipt: DataFrame | None = None) -> DataFrame:
+def validate_vendor_records(records: DataFrame, matches: DataFrame) -> DataFrame:
     """At most one error per record: an ISBN with no pending match, else no link.
 
-    With ``delivered_before_receipt`` (isbn, date_delivered), each file is
-    judged as on the day it arrived: an ISBN delivered before the file's
-    ``received_at`` has no pending match.  ``matches`` then must not have been
-    reduced by the delivery log already.
+    Matches that have a ``day`` count only for records of that day.
     """
-    known = matches.select("isbn").filter(F.col("isbn").isNotNull()).distinct() \
-        .withColumn("_known", F.lit(True))
-    df = records.select("source_file", "record_pos", "record_id", "fields", "received_at",
-                        first_subfield(F.col("fields"), "020", "a").alias("isbn"))
-    if delivered_before_receipt is not None:
-        earlier = (df.select("source_file", "record_pos", "isbn", "received_at")
-                   .join(delivered_before_receipt.select("isbn", "date_delivered"), "isbn", "inner")
-                   .filter(F.col("date_delivered") < F.col("received_at"))
-                   .select("source_file", "record_pos").distinct().withColumn("_earlier", F.lit(True)))
-        df = df.join(earlier, ["source_file", "record_pos"], "left")
-        known = known.withColumnRenamed("_known", "_k")
-        df = df.join(known, "isbn", "left").withColumn(
-            "_known", F.when(F.col("_k") & F.col("_earlier").isNull(), F.lit(True))).drop("_k", "_earlier")
-        known = None
+    keys = ["isbn", *(c for c in matches.columns if c == "day")]
+    known = matches.select(*keys).filter(F.col("isbn").isNotNull()).distinct().withColumn("_known", F.lit(True))
     has_link = F.exists(F.filter("fields", lambda f: f["tag"] == "856"),
                         lambda f: F.exists(f["subfields"], lambda s: (s["code"] == "u")
                                            & (F.coalesce(s["value"], F.lit("")) != "")))
-    if known is not None:
-        df = df.join(known, "isbn", "left")
-    return (df
+    return (records.withColumn("isbn", first_subfield(F.col("fields"), "020", "a")).join(known, keys, "left")
             .select("source_file", "record_pos", "record_id", "isbn",
                     F.when(F.col("_known").isNull(), F.lit("unknown_isbn"))
                     .when(~F.coalesce(has_link, F.lit(False)), F.lit("missing_link"))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thesisflow.operators.ledger import latest_per_key, upsert_latest
+from thesisflow.operators.ledger import latest_per_key, upsert_latest, versions_per_key
 from thesisflow.operators.metadata import (
     METADATA_COLUMNS, clean_metadata, deposit_manifest, embargo_end_fixed, flatten_metadata)
 from thesisflow.plans.common import job_folder, write_table
@@ -39,6 +39,13 @@ def metadata_ledger(cleaned: DataFrame) -> DataFrame:
                           "local_id", LEDGER_ORDER).select(*METADATA_COLUMNS)
 
 
+def metadata_versions(archives: DataFrame) -> DataFrame:
+    """The metadata ledger on every day: one row per local id and landing day, with ``since`` and ``until``."""
+    cleaned = clean_metadata(flatten_metadata(valid_submissions(parsed_submissions(archives))))
+    return versions_per_key(cleaned.select(*LEDGER_ORDER, *METADATA_COLUMNS), "local_id", LEDGER_ORDER,
+                            F.to_date("landed_at"))
+
+
 def metadata_ledger_from_archives(archives: DataFrame) -> DataFrame:
     return metadata_ledger(clean_metadata(flatten_metadata(
         valid_submissions(parsed_submissions(archives)))))

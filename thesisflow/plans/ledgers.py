@@ -28,11 +28,14 @@ GATEWAY_COLUMNS = ["pq_id", "isbn", "author", "title"]
 
 def gateway_ledger(parsed: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """One row per vendor id from its earliest single-hit response, up to ``as_of`` if given."""
-    rows = parsed.filter(F.col("pq_id").isNotNull())
-    if as_of:
-        rows = rows.filter(before_day_end(F.col("requested_at"), as_of))
-    return earliest_per_key(rows.select("requested_at", "request_id", *GATEWAY_COLUMNS), "pq_id",
-                            ["requested_at", "request_id"]).select(*GATEWAY_COLUMNS)
+    rows = parsed.filter(before_day_end(F.col("requested_at"), as_of)) if as_of else parsed
+    return gateway_entries(rows).select(*GATEWAY_COLUMNS)
+
+
+def gateway_entries(parsed: DataFrame) -> DataFrame:
+    """One row per vendor id from its earliest single-hit response, with ``requested_at``."""
+    rows = parsed.filter(F.col("pq_id").isNotNull()).select("requested_at", "request_id", *GATEWAY_COLUMNS)
+    return earliest_per_key(rows, "pq_id", ["requested_at", "request_id"])
 
 
 class Ledgers:

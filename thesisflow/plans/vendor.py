@@ -9,31 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thesisflow import settings
-from thesisflow.operators.linkage import pending_vendor_matches
+from thesisflow.operators.inventory import ingest_versions
+from thesisflow.operators.linkage import matches_by_day, pending_vendor_matches
+from thesisflow.operators.links import link_versions
 from thesisflow.operators.vendor import (
     accepted_records, gate_vendor_files, standardize_author_names, validate_vendor_records)
 from thesisflow.operators.rewrite import rewrite_records
 from thesisflow.plans.common import job_folder, write_table
 from thesisflow.session import run_folder
-from thesisflow.plans.ledgers import Ledgers
+from thesisflow.plans.intake import metadata_versions
+from thesisflow.plans.ledgers import Ledgers, gateway_entries
 from thesisflow.sinks.catalog import export_catalog_binary, export_catalog_xml
 from thesisflow.sources.catalog_xml import read_collection_texts, scan_catalog_xml
+from thesisflow.sources.feed import scan_link_feed
+from thesisflow.sources.gateway import parse_gateway_responses
 from thesisflow.sources.tables import Tables
-from thesisflow.sources.vendor import scan_vendor_catalog
+from thesisflow.sources.vendor import first_subfield, scan_vendor_catalog
 
 
 class VendorBatch:
     """The vendor files of a deployment with their checks, computed lazily."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF,
-                 deliveries: DataFrame | None = None, on_receipt: bool = False):
-        """``on_receipt`` judges each file against the deliveries logged before
-        it arrived, as the daily run of that day did; otherwise every file is
-        judged against the whole log (deliveries before this run)."""
+                 deliveries: DataFrame | None = None):
         self.ledgers = Ledgers(spark, tables_dir, as_of)
         self.tables = self.ledgers.tables
         self._deliveries = deliveries
-        self.on_receipt = on_receipt
         self._folder = run_folder(spark, "vendor_batch")
 
     @cached_property
@@ -49,21 +50,11 @@ class VendorBatch:
         parsed from every submission document)."""
         led = self.ledgers
         d = led.deliveries if self._deliveries is None else self._deliveries
-        if self.on_receipt:
-            # Judged on receipt: no delivery is excluded up front; the check
-            # against the log as of each file's arrival happens in validation.
-            d = d.filter(F.lit(False))
         return write_table(pending_vendor_matches(led.gateway, led.ingests, led.metadata, led.links, d),
                            f"{self._folder}/matches")
 
-    @property
-    def delivery_log(self) -> DataFrame:
-        return self.ledgers.deliveries if self._deliveries is None else self._deliveries
-
     @property
     def errors(self) -> DataFrame:
-        if self.on_receipt:
-            return validate_vendor_records(self.records, self.matches, self.delivery_log)
         return validate_vendor_records(self.records, self.matches)
 
     @property
@@ -116,17 +107,10 @@ def read_catalog_xml(spark: SparkSession, path: str, campuses: DataFrame) -> Dat
 
 def rewritten(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF,
               campuses: list[str] | None = None) -> DataFrame:
-    """Vendor records that pass their own checks, rewritten by their campus's rule.
-
-    The whole-file gate of :func:`vendor_rewrite_run` is not applied here, so
-    the rules can be reviewed on every valid record, including those of files
-    that the gate holds back.
-    """
+    """Records of accepted vendor files, rewritten by their campus's rule."""
     vb = VendorBatch(spark, tables_dir, as_of)
-    valid = (vb.records.join(vb.errors.filter(F.col("error").isNull()).select("source_file", "record_pos"),
-                             ["source_file", "record_pos"], "left_semi")
-             .withColumn("day", F.to_date("received_at")).withColumn("origin", F.lit("vendor")))
-    return rewrite_records(valid, vb.matches, vb.tables.subjects, campuses)
+    return rewrite_records(vb.accepted, vb.matches, vb.tables.subjects, campuses).select(
+        *vb.accepted.columns)
 
 
 def rewrite_catalog_uci(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF) -> DataFrame:
@@ -142,7 +126,7 @@ def rewrite_catalog_ucsc(spark: SparkSession, tables_dir: str, as_of: dt.date =
 
 
 def vendor_rewrite_run(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF,
-                       out_dir: str | None = None, on_receipt: bool = False) -> DataFrame:
+                       out_dir: str | None = None) -> DataFrame:
     """Load, validate, gate, rewrite and export vendor files; returns the gate table.
 
     Writes ``gate`` (one row per file), ``rewritten`` records and their
@@ -151,7 +135,7 @@ def vendor_rewrite_run(spark: SparkSession, tables_dir: str, as_of: dt.date = se
     exported.
     """
     folder = job_folder(spark, "vendor_rewrite_run", out_dir)
-    vb = VendorBatch(spark, tables_dir, as_of, on_receipt=on_receipt)
+    vb = VendorBatch(spark, tables_dir, as_of)
     gate = write_table(vb.gate, f"{folder}/gate")
     accepted = accepted_records(vb.records, gate).withColumn("day", F.to_date("received_at")) \
         .withColumn("origin", F.lit("vendor"))
@@ -160,3 +144,28 @@ def vendor_rewrite_run(spark: SparkSession, tables_dir: str, as_of: dt.date = se
     export_catalog_xml(good, f"{folder}/xml")
     export_catalog_binary(good, f"{folder}/marc")
     return gate
+
+
+def vendor_rewrite_on_receipt(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The vendor job over all files and shipments, each judged as the run of its arrival day did.
+
+    Replies, deposits, archives, links and deliveries that came later never
+    change a file's rows.  Writes ``gate`` (one row per file with its errors),
+    ``rewritten`` records of the accepted files and their MARCXML and ISO 2709
+    exports per campus and arrival day.  Returns one row per rewritten record.
+    """
+    folder = job_folder(spark, "vendor_rewrite_on_receipt", out_dir)
+    t = Tables(spark, tables_dir)
+    records = write_table(
+        scan_vendor_catalog(t.vendor_files.unionByName(t.vendor_shipments), t.campuses)
+        .withColumn("day", F.to_date("received_at")).withColumn("origin", F.lit("vendor")), f"{folder}/records")
+    wanted = records.select(first_subfield(F.col("fields"), "020", "a").alias("isbn"), "day").dropna().distinct()
+    gateway = gateway_entries(parse_gateway_responses(t.gateway_responses)).withColumn("since", F.to_date("requested_at"))
+    matches = write_table(matches_by_day(
+        wanted, gateway, ingest_versions(t.inv_objects, t.inv_ingests), metadata_versions(t.etd_archives),
+        link_versions(scan_link_feed(t.feed_lines)), t.deliveries), f"{folder}/matches")
+    gate = write_table(gate_vendor_files(records, validate_vendor_records(records, matches)), f"{folder}/gate")
+    out = write_table(rewrite_records(accepted_records(records, gate), matches, t.subjects), f"{folder}/rewritten")
+    export_catalog_xml(out, f"{folder}/xml")
+    export_catalog_binary(out, f"{folder}/marc")
+    return out.select("source_file", "record_pos", "campus", "isbn", "local_id", "pq_id", "eschol_link", "leader", "fields")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
     "etd_archives", "inv_objects", "inv_ingests", "feed_lines", "gateway_responses",
-    "vendor_files", "deliveries", "exclusions", "external_items", "file_listings",
+    "vendor_files", "vendor_shipments", "deliveries", "exclusions", "external_items", "file_listings",
     "campuses", "subjects",
 )
 

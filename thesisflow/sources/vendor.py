@@ -9,7 +9,7 @@ checked against the bytes, so a damaged record is flagged, not misread.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_END = "\x1d"
@@ -125,6 +125,15 @@ def scan_vendor_catalog(vendor_files: DataFrame, campuses: DataFrame) -> DataFra
                       "fields", "error", "received_at")
 
 
+def exported_files(spark: SparkSession, path: str, campuses: DataFrame) -> DataFrame:
+    """Binary catalog files written below ``path/campus=/day=/origin=``, named as :func:`scan_vendor_catalog` reads them."""
+    names = F.broadcast(campuses.select("campus", "vendor_name"))
+    return (spark.read.format("binaryFile").load(path).join(names, "campus")
+            .select(F.concat(F.lit("UC "), "vendor_name", F.lit(" MARC "), F.date_format("day", "yyyyMMdd"), F.lit("_"),
+                             F.substring_index("path", "/", -1), F.lit(".UNX")).alias("source_file"),
+                    F.col("modificationTime").alias("received_at"), "content"))
+
+
 def first_subfield(fields: Column, tag: str, code: str) -> Column:
     """The first ``$code`` of the first-seen ``tag`` fields, in order."""
     subs = F.flatten(F.transform(F.filter(fields, lambda f: f["tag"] == tag),
