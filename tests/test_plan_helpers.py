@@ -1,9 +1,12 @@
+from functools import partial
+
 """Plan-shaping helpers keep results whole and unchanged."""
 
 from pyspark.sql import functions as F
 
 from thesisflow.functions.binding import evaluated_once
-from thesisflow.plans.vendor import rewritten
+from thesisflow.operators.rewrite import rewrite_records
+from thesisflow.plans.vendor import VendorBatch
 from oracle import rows_of_spark
 
 
@@ -18,8 +21,10 @@ def test_evaluated_once_keeps_every_row(spark):
 
 def test_one_campus_rewrite_equals_full_rewrite(spark, small):
     cols = ["source_file", "record_pos", "campus", "leader", "fields", "error"]
-    full = rewritten(spark, small).filter(F.col("campus") == "ucsc").select(*cols)
-    one = rewritten(spark, small, campuses=["ucsc"]).select(*cols)
+    batch = VendorBatch(spark, small)
+    rewrite = partial(rewrite_records, batch.records, batch.matches, batch.tables.subjects)
+    full = rewrite().filter(F.col("campus") == "ucsc").select(*cols)
+    one = rewrite(["ucsc"]).select(*cols)
     got = rows_of_spark(one)
     assert got and got == rows_of_spark(full)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from thesisflow.operators.ledger import versions_per_key
 from thesisflow.operators.linkage import matches_by_day
+from thesisflow.operators.rewrite import rewrite_records
 from thesisflow.sinks.catalog import export_catalog_binary, export_catalog_xml
 from thesisflow.sources.vendor import exported_files, scan_vendor_catalog
 
@@ -39,6 +40,36 @@ def test_matches_see_only_what_the_day_knew(spark):
         (D[3], 1, None), (D[6], 0, "link1")]
 
 
+def test_merced_record_field_by_field(spark):
+    def data(tag, ind, *subs):
+        return tag, ind[0], ind[1], None, list(subs)
+
+    # A made-up vendor record; of its matches the lowest local id counts, and there the one with a link.
+    fields = [("008", None, None, "200101s2019    xxu    om    000 0 eng d", None), data("020", "  ", ("a", "i1")),
+              data("260", "  ", ("a", "Ann Arbor")), data("300", "  ", ("a", "120 p.")), data("502", "  ", ("a", "Thesis")),
+              data("650", " 0", ("a", "Botany.")), data("650", " 0", ("a", "Ecology.")), data("690", "  ", ("a", "0329")),
+              data("791", "  ", ("a", "Ph.D.")), data("792", "  ", ("a", "2019")), data("856", "40", ("u", "vendor"))]
+    kind = "struct<tag:string,ind1:string,ind2:string,value:string,subfields:array<struct<code:string,value:string>>>"
+    records = spark.createDataFrame([("f", 1, "ucmerced", "00000nam a2200000 a 4500", fields)],
+                                    f"source_file string, record_pos int, campus string, leader string, fields array<{kind}>")
+    matches = spark.createDataFrame([("i1", "t1", "p1", None), ("i1", "t1", "p1", "link1"), ("i1", "t2", "p0", "link0")],
+                                    "isbn string, local_id string, pq_id string, eschol_link string") \
+        .withColumns({"embargo_code": F.lit(0), "sales_restrict_remove": F.lit(None).cast("date"),
+                      "accept_date": F.lit(None).cast("date")})
+    subjects = spark.createDataFrame([("Botany", "B1")], "subject string, code string")
+    row = rewrite_records(records, matches, subjects, ["ucmerced"]).first()
+    got = [(f.tag, f.value or [tuple(s) for s in f.subfields]) for f in row.fields]
+    place = "University of California, Merced"
+    assert (row.leader, row.error, row.eschol_link) == ("00000ntm a2200000Ko 4500", None, "link1")
+    assert got[:-1] == [
+        ("008", "200101s2019    cau    om    000 0 eng d"), ("020", [("a", "i1")]),
+        ("260", [("a", "[Merced, CA]"), ("b", place), ("c", "2019")]), ("300", [("a", "1 online resource (120 leaves)")]),
+        ("502", [("a", f"Thesis (Ph.D.)--{place}, 2019")]), ("650", [("a", "Botany.")]), ("650", [("a", "Ecology.")]),
+        ("655", [("a", "Dissertations, Academic"), ("z", place), ("x", "Botany."), ("2", "local")]),
+        ("856", [("a", "Open Access"), ("u", "link1")])]
+    assert got[-1][1][0] == ("a", "UC Access only") and got[-1][1][1][1].endswith("p1")
+
+
 def test_written_files_hold_whole_collections_and_read_back(spark):
     field = "struct<tag:string,ind1:string,ind2:string,value:string,subfields:array<struct<code:string,value:string>>>"
     # Made-up records of two files that one campus receives on one day.
