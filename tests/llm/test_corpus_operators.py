@@ -97,6 +97,19 @@ def test_mix_reaches_targets_and_repeats(spark):
     assert mixed.columns == docs.columns and mixed.count() == found.copies.sum()
 
 
+def test_mix_reaches_targets_around_very_long_documents(spark):
+    """Half of each source is sampled; one document of a source holds 40% of the words to sample."""
+    rng = np.random.default_rng(5)
+    sizes = rng.integers(50, 750, (24, 5000))
+    sizes[:, 0] = sizes[:, 1:].sum(axis=1) // 4
+    docs = spark.createDataFrame(pd.DataFrame({"doc_id": np.arange(sizes.size), "size": sizes.ravel(),
+                                               "source": np.repeat([f"s{i:02}" for i in range(24)], 5000)}))
+    found = source_mix.mix_sources(docs, weights=(1,), share=0.5, preference=F.lit(1.0)).groupBy("source_size", "target").agg(
+        F.sum("taken").alias("taken")).toPandas()
+    assert len(found) == 24
+    assert (found.taken <= found.target).all() and (found.taken > 0.999 * found.target).all()
+
+
 def test_targets_stop_at_twice_the_source(spark):
     sizes = spark.createDataFrame([("a", 10, 1), ("b", 1000, 1), (None, 1000, 1), ("B", 400, 1)],
                                   "source string, source_size long, n long")

@@ -6,7 +6,8 @@ draws a random number u, and the documents with the least ``odds(u) / inclusion
 reached (Pareto order sampling).
 
 The cut is found from a histogram of ranks per source, so no source is ever sorted in one task.  Only the few
-documents around the cut are looked at one by one.
+documents around the cut are looked at one by one.  A document longer than the words still open is skipped; those after
+it that fit have a histogram and a cut of their own, until the target is reached or no document fits.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Documents in a cell of the rank histogram, and the most cells of one source.
 CELL_ROWS = 32
 MOST_CELLS = 1 << 20
-# Documents after the cut that may fill what the first one too long leaves open.
-FILL_ROWS = 200
+# Documents after a cut that are looked at one by one before the next cut is sought.
+NEAR_ROWS = 200
 
 
 def word_count(text: Column) -> Column:
@@ -70,46 +71,82 @@ def _with_cells(ranked: DataFrame, per_source: DataFrame) -> DataFrame:
         "cell", F.floor(F.col("rank") * F.col("cells")))
 
 
-def mix_plan(sized: DataFrame, weights: tuple[float, ...], share: float, most_copies: int,
-             preference: Column, seed: int) -> DataFrame:
-    """What each source gives: its target, the certain copies, and which documents get one copy more."""
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
-    ratio = F.col("target") / F.col("source_size")
-    targets = stored(
-        source_targets(sizes, weights, share, most_copies)
-        # An empty source has nothing to sample: its documents stay as they are.
-        .withColumn("certain", F.when(F.col("source_size") == 0, 1).otherwise(F.floor(ratio + F.lit(1e-12))).cast("int"))
-        .withColumn("sampled", F.greatest(F.lit(0.0), F.col("target") - F.col("certain") * F.col("source_size")))
-        .withColumn("cells", F.least(F.lit(MOST_CELLS), F.ceil(F.col("n") / CELL_ROWS)).cast("long")), "mix_targets")
-    rows = _with_cells(_ranked(sized, preference, seed), targets)
+def _cuts(rows: DataFrame) -> DataFrame:
+    """Where the documents ``rows``, taken by rank, exceed the open words of their source.
 
+    ``cut`` is the cell in which that happens, ``rest`` what is open before it, and the cells to ``last`` hold the
+    documents to look at one by one.  If all fit, these three are null.  A source without rows has no cut.
+    """
     upto = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, 0)
     cells = (rows.groupBy("source", "cell")
-             .agg(F.sum("size").alias("words"), F.count("*").alias("rows"), F.first("sampled").alias("sampled"))
+             .agg(F.sum("size").alias("words"), F.count("*").alias("rows"), F.first("open").alias("open"))
              .withColumn("words_upto", F.sum("words").over(upto)).withColumn("rows_upto", F.sum("rows").over(upto)))
-    past = F.col("words_upto") > F.col("sampled")
-    first = cells.filter(past).groupBy("source").agg(
-        F.min(F.struct("cell", (F.col("sampled") - F.col("words_upto") + F.col("words")).alias("open"),
-                       "rows_upto")).alias("cut"))
-    cuts = (cells.alias("c").join(first.alias("f"), F.expr("c.source <=> f.source"))
-            .filter("c.cell = f.cut.cell or c.cell > f.cut.cell and c.rows_upto <= f.cut.rows_upto + " + str(FILL_ROWS))
-            .groupBy("c.source").agg(F.first("f.cut.cell").alias("cut"), F.first("f.cut.open").alias("open"),
-                                     F.max("c.cell").alias("last")))
-    cuts = stored(targets.alias("t").join(cuts.alias("c"), F.expr("t.source <=> c.source"), "left")
-                  .select("t.*", "c.cut", "c.open", "c.last"), "mix_cuts")
-
-    near = (_with_cells(_ranked(sized, preference, seed), cuts).filter("cell between cut and last")
+    past = F.col("words_upto") > F.col("open")
+    first = cells.groupBy("source").agg(
+        F.min(F.when(past, F.struct("cell", (F.col("open") - F.col("words_upto") + F.col("words")).alias("rest"),
+                                    "rows_upto"))).alias("cut"))
+    near = F.expr(f"c.cell = f.cut.cell or c.cell > f.cut.cell and c.rows_upto <= f.cut.rows_upto + {NEAR_ROWS}")
+    return (cells.alias("c").join(first.alias("f"), F.expr("c.source <=> f.source"))
+            .groupBy("c.source").agg(F.first("f.cut.cell").alias("cut"), F.first("f.cut.rest").alias("rest"),
+                                     F.max(F.when(near, F.col("c.cell"))).alias("last")))
+
+
+def _picked(rows: DataFrame) -> DataFrame:
+    """Take the documents from ``cut`` to ``last`` by rank if they fit: their keys, and the words then still open."""
+    near = (rows.filter("cell between cut and last")
             .groupBy("source", "key").agg(F.min("rank").alias("rank"), F.sum("size").alias("size"),
-                                          F.first("open").alias("open"))
+                                          F.first("rest").alias("rest"))
             .groupBy("source").agg(F.array_sort(F.collect_list(F.struct("rank", "key", "size"))).alias("near"),
-                                   F.first("open").alias("open")))
-    start = F.struct(F.col("open").cast("double").alias("open"), F.array().cast("array<long>").alias("keys"))
+                                   F.first("rest").alias("rest")))
+    start = F.struct(F.col("rest").cast("double").alias("open"), F.array().cast("array<long>").alias("keys"))
     taken = F.aggregate("near", start, lambda acc, x: F.when(
         x["size"] <= acc["open"], F.struct((acc["open"] - x["size"]).alias("open"),
                                            F.concat(acc["keys"], F.array(x["key"])).alias("keys"))).otherwise(acc))
-    picked = near.select("source", taken["keys"].alias("picked"))
-    return stored(cuts.alias("c").join(picked.alias("p"), F.expr("c.source <=> p.source"), "left")
-                  .select("c.source", "source_size", "target", "certain", "cells", "cut", "p.picked"), "mix_plan")
+    return near.select("source", taken.alias("taken")).select("source", "taken.open", "taken.keys")
+
+
+def mix_plan(sized: DataFrame, weights: tuple[float, ...], share: float, most_copies: int,
+             preference: Column, seed: int) -> DataFrame:
+    """What each source gives: its target, the certain copies, and which documents get one copy more.
+
+    Those are the documents of the cell ranges ``spans`` that are no longer than the range's ``most``, and the keys in
+    ``picked``.
+    """
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    ratio = F.col("target") / F.col("source_size")
+    plan = stored(
+        source_targets(sizes, weights, share, most_copies)
+        # An empty source has nothing to sample: its documents stay as they are.
+        .withColumn("certain", F.when(F.col("source_size") == 0, 1).otherwise(F.floor(ratio + F.lit(1e-12))).cast("int"))
+        .withColumn("open", F.greatest(F.lit(0.0), F.col("target") - F.col("certain") * F.col("source_size")))
+        .withColumn("cells", F.least(F.lit(MOST_CELLS), F.ceil(F.col("n") / CELL_ROWS)).cast("long"))
+        .select("source", "source_size", "target", "certain", "cells", "open", F.lit(0).cast("long").alias("next"),
+                F.array().cast("array<struct<low:long,high:long,most:double>>").alias("spans"),
+                F.array().cast("array<long>").alias("picked")), "mix_targets")
+
+    ranked = _ranked(sized, preference, seed)
+    fits = "size > 0 and size <= open and cell >= next"
+    # Each round starts behind the documents already looked at, with those that fit into what they left open.
+    while True:
+        unfinished = plan.filter("open >= 1 and next < cells").select("source", "cells", "open", "next")
+        cuts = stored(_cuts(_with_cells(ranked, unfinished).filter(fits)), "mix_cuts")
+        if cuts.isEmpty():
+            return plan
+        around = unfinished.alias("u").join(cuts.filter("cut is not null").alias("c"), F.expr("u.source <=> c.source"))
+        picked = _picked(_with_cells(ranked, around.select("u.*", "cut", "rest", "last")).filter(fits))
+        span = F.struct(F.col("t.next").alias("low"), F.coalesce("c.cut", "t.cells").alias("high"),
+                        F.col("t.open").alias("most"))
+        met = F.col("c.found").isNotNull()
+        plan = stored(
+            plan.alias("t").join(cuts.withColumn("found", F.lit(True)).alias("c"), F.expr("t.source <=> c.source"), "left")
+            .join(picked.alias("p"), F.expr("t.source <=> p.source"), "left")
+            .select("t.source", "source_size", "target", "certain", "cells",
+                    F.coalesce("p.open", "t.open").alias("open"),
+                    # A source without a cut has no more documents that fit.
+                    F.coalesce(F.col("c.last") + 1, "t.cells").alias("next"),
+                    F.when(met, F.concat("spans", F.array(span))).otherwise(F.col("spans")).alias("spans"),
+                    F.when(F.col("p.keys").isNull(), F.col("picked")).otherwise(F.concat("picked", "p.keys"))
+                    .alias("picked")), "mix_plan")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most_copies: int = 2,
@@ -135,7 +172,9 @@ def _plan(sized, weights, share, most_copies, preference, seed):
 
 
 def _copies(sized: DataFrame, plan: DataFrame, preference: Column, seed: int) -> DataFrame:
-    more = (F.col("cell") < F.col("cut")) | F.array_contains("picked", F.col("key"))
+    within = F.exists("spans", lambda s: (F.col("cell") >= s["low"]) & (F.col("cell") < s["high"])
+                      & (F.col("size") <= s["most"]))
+    more = within | F.array_contains("picked", F.col("key"))
     return _with_cells(_ranked(sized, preference, seed), plan).withColumn(
         "copies", F.col("certain") + F.coalesce(more, F.lit(False)).cast("int"))
 
