@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from thesisflow.operators.ledger import versions_per_key
 from thesisflow.operators.linkage import matches_by_day
 from thesisflow.operators.rewrite import rewrite_records
+from thesisflow.plans.catalog import catalog_record_counts_table
+from thesisflow.plans.vendor import export_catalog_binary_table, export_catalog_xml_table, outgoing_records
 from thesisflow.sinks.catalog import export_catalog_binary, export_catalog_xml
 from thesisflow.sources.vendor import exported_files, scan_vendor_catalog
 
@@ -87,3 +89,33 @@ def test_written_files_hold_whole_collections_and_read_back(spark):
     assert [(r.record_pos, r.record_id, r.error, r.fields[1].subfields[0].value) for r in back] == [
         (1, "11", None, " Tidal marsh 1 "), (2, "12", None, " Tidal marsh 2 "),
         (3, "21", None, " Tidal marsh 1 "), (4, "22", None, " Tidal marsh 2 ")]
+
+
+def test_exports_hold_every_outgoing_record(spark, small):
+    counts = {r.campus: r.n_records for r in catalog_record_counts_table(spark, small).filter("n_records > 0").collect()}
+    found = export_catalog_xml_table(spark, small).groupBy("campus").agg(F.sum("n_records").alias("n")).collect()
+    assert counts and {r.campus: r.n for r in found} == counts
+    rows = export_catalog_binary_table(spark, small).select("source_file", "record_pos").collect()
+    assert len(set(rows)) == len(rows) == sum(counts.values())
+
+
+def test_outgoing_vendor_records_are_rewritten(spark):
+    field = "struct<tag:string,ind1:string,ind2:string,value:string,subfields:array<struct<code:string,value:string>>>"
+    kind = (f"source_file string, record_pos int, record_id string, campus string, leader string, fields array<{field}>, "
+            "day date, origin string")
+    # Made-up records: one archive that landed twice, and vendor records of a campus with a rule and of one without.
+    fields = [("020", " ", " ", None, [("a", "i1")]), ("260", " ", " ", None, [("a", "Ann Arbor")])]
+    leader = "00000nam a2200000 a 4500"
+    generated = spark.createDataFrame(
+        [("a.zip", 1, "t", "uci", leader, fields, D[n], "generated", "a.xml", dt.datetime(2020, 1, n + 1)) for n in (4, 2)],
+        f"{kind}, member string, landed_at timestamp_ntz")
+    accepted = spark.createDataFrame([("v1", 1, "v", "ucmerced", leader, fields, D[0], "vendor"),
+                                      ("v2", 1, "v", "ucx", leader, fields, D[0], "vendor")], kind)
+    matches = spark.createDataFrame([], "isbn string, local_id string, pq_id string, eschol_link string, embargo_code int, "
+                                        "sales_restrict_remove date, accept_date date")
+    subjects = spark.createDataFrame([("Botany", "B1")], "subject string, code string")
+    rows = outgoing_records(generated, accepted, matches, subjects).collect()
+    assert sorted((r.source_file, r.record_pos, r.day) for r in rows) == [
+        ("a.zip", 1, D[2]), ("a.zip", 2, D[4]), ("v1", 1, D[0]), ("v2", 1, D[0])]
+    place = {r.source_file: f.subfields[0].value for r in rows for f in r.fields if f.tag == "260"}
+    assert (place["v1"], place["v2"]) == ("[Merced, CA]", "Ann Arbor")

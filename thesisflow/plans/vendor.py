@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thesisflow import settings
@@ -17,8 +17,10 @@ from thesisflow.operators.vendor import (
 from thesisflow.operators.rewrite import rewrite_records
 from thesisflow.plans.common import job_folder, write_table
 from thesisflow.session import run_folder
+from thesisflow.plans.generation import all_generated
 from thesisflow.plans.intake import metadata_versions
 from thesisflow.plans.ledgers import Ledgers, gateway_entries
+from thesisflow.schemas import RECORD_COLUMNS
 from thesisflow.sinks.catalog import export_catalog_binary, export_catalog_xml
 from thesisflow.sources.catalog_xml import read_collection_texts, scan_catalog_xml
 from thesisflow.sources.feed import scan_link_feed
@@ -88,16 +90,36 @@ def standardize_author_names_table(spark: SparkSession, tables_dir: str) -> Data
     return standardize_author_names(scan_vendor_catalog(t.vendor_files, t.campuses))
 
 
+def outgoing_records(generated: DataFrame, accepted: DataFrame, matches: DataFrame, subjects: DataFrame) -> DataFrame:
+    """All records that campuses receive: generated ones, and accepted vendor records by their campus's rule.
+
+    Records of campuses without a rule stay as received, and a failed lookup holds no record back.  Generated records
+    are numbered within their archive, which may have landed more than once or hold several submissions.
+    """
+    columns = [*RECORD_COLUMNS, "day", "origin"]
+    order = Window.partitionBy("source_file").orderBy("landed_at", "member")
+    return (generated.withColumn("record_pos", F.row_number().over(order)).select(columns)
+            .unionByName(rewrite_records(accepted, matches, subjects).select(columns))
+            .unionByName(accepted.filter(~F.col("campus").isin(settings.REWRITING_CAMPUSES)).select(columns)))
+
+
+def _stored_outgoing(spark: SparkSession, tables_dir: str, as_of: dt.date, folder: str) -> DataFrame:
+    """Outgoing records, stored once: an export both writes and counts them."""
+    vb = VendorBatch(spark, tables_dir, as_of)
+    return write_table(outgoing_records(all_generated(spark, tables_dir, as_of), vb.accepted, vb.matches,
+                                        vb.tables.subjects), f"{folder}/records")
+
+
 def export_catalog_xml_table(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF,
                              out_dir: str | None = None) -> DataFrame:
     folder = job_folder(spark, "export_catalog_xml", out_dir)
-    return export_catalog_xml(VendorBatch(spark, tables_dir, as_of).accepted, f"{folder}/xml")
+    return export_catalog_xml(_stored_outgoing(spark, tables_dir, as_of, folder), f"{folder}/xml")
 
 
 def export_catalog_binary_table(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF,
                                 out_dir: str | None = None) -> DataFrame:
     folder = job_folder(spark, "export_catalog_binary", out_dir)
-    return export_catalog_binary(VendorBatch(spark, tables_dir, as_of).accepted, f"{folder}/marc")
+    return export_catalog_binary(_stored_outgoing(spark, tables_dir, as_of, folder), f"{folder}/marc")
 
 
 def read_catalog_xml(spark: SparkSession, path: str, campuses: DataFrame) -> DataFrame:
