@@ -46,13 +46,15 @@ def shingle_components(rows, width, percent):
         words = re.findall(r"[^\x20\x09-\x0D]+", low)
         sets.append({tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set())
     name = list(range(len(rows)))
+    links = [sum(i != j and bool(a and b) and 100 * len(a & b) >= percent * len(a | b) for j, b in enumerate(sets))
+             for i, a in enumerate(sets)]
     for _ in rows:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets):
                 if a and b and 100 * len(a & b) >= percent * len(a | b):
                     name[i] = name[j] = min(name[i], name[j])
     ids = [min((r[0] for r, n in zip(rows, name) if n == own and r[0] is not None), default=None) for own in name]
-    return sorted(((r[0], len(s), c) for r, s, c in zip(rows, sets, ids)), key=str)
+    return sorted(((r[0], len(s), c, n) for r, s, c, n in zip(rows, sets, ids, links)), key=str)
 
 
 @pytest.mark.parametrize("width, percent", [(4, 85), (5, 80)])
@@ -75,6 +77,13 @@ def test_family_of_near_copies_is_joined_exactly(spark):
     rows = [tuple(r) for r in docs.select("doc_id", "text").collect()]
     found = jaccard_join.jaccard_join(docs, 4, 85).collect()
     assert sorted(map(tuple, found), key=str) == shingle_components(rows, 4, 85)
+    # A text without changes may occur more than once; links between equal texts are not listed.
+    different = docs.dropDuplicates(["text"])
+    pairs = jaccard_join.similar_pairs(different, 4, 85).collect()
+    links = shingle_components([tuple(r) for r in different.select("doc_id", "text").collect()], 4, 85)
+    assert len(set(pairs)) == len(pairs) == sum(n for *_, n in links) / 2
+    # More than it takes to hold the components together.
+    assert len(pairs) > len(links) - len({component for _, _, component, _ in links})
 
 
 def test_one_document_of_each_component_stays(spark, odd_docs):

@@ -7,8 +7,9 @@
    thousands of near copies meets another group once, not once per member and shingle.
 4. Each surviving pair of groups is expanded in bounded blocks of members, and the whole sets are intersected.
 
-Only links that join two classes not yet connected leave a block pair, so output grows with the classes, never with
-the square of a family.  No link between different sets is lost: any two linked sets lie in the same component.
+For components, only links that join two classes not yet connected leave a block pair, and with them each class's
+number of links, so output grows with the classes, never with the square of a family.  ``similar_pairs`` gives every
+link.
 """
 
 from __future__ import annotations
@@ -113,7 +114,7 @@ def _groups(postings: DataFrame, sizes: DataFrame) -> DataFrame:
              .agg(F.count("*").alias("shared")))
     best = votes.groupBy("class").agg(F.max(F.struct("shared", (-F.col("centre")).alias("order"), "centre")).alias("v"))
     return best.join(sizes, "class").select(
-        "class", "n", "text_key", F.when(F.col("v.shared") >= GROUP_SHARE * F.col("k"), F.col("v.centre"))
+        "class", "n", "copies", "text_key", F.when(F.col("v.shared") >= GROUP_SHARE * F.col("k"), F.col("v.centre"))
         .otherwise(F.col("class")).alias("group"))
 
 
@@ -126,14 +127,14 @@ def _blocks(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
             for _, found, bounds in _sets(batch.column("text"), width):
                 out += [np.unique(found[bounds[i]:bounds[i + 1]]).tobytes() for i in range(len(bounds) - 1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("class"), batch.column("group"), batch.column("block"), pa.array(out, pa.binary())],
-                ["class", "group", "block", "set"])
+                [*(batch.column(c) for c in ("class", "copies", "group", "block")), pa.array(out, pa.binary())],
+                ["class", "copies", "group", "block", "set"])
 
-    one_text = members.select("text_key", "class", "group", "block")
+    one_text = members.select("text_key", "class", "copies", "group", "block")
     found = (docs.select(F.xxhash64("text").alias("text_key"), "text").join(one_text, "text_key")
-             .select("class", "group", "block", "text").dropDuplicates(["class"])
-             .mapInArrow(sets, "class long, group long, block int, set binary"))
-    return found.groupBy("group", "block").agg(F.collect_list(F.struct("class", "set")).alias("members"))
+             .select("class", "copies", "group", "block", "text").dropDuplicates(["class"])
+             .mapInArrow(sets, "class long, copies long, group long, block int, set binary"))
+    return found.groupBy("group", "block").agg(F.collect_list(F.struct("class", "copies", "set")).alias("members"))
 
 
 def _forest(same: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -173,31 +174,58 @@ def linked(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> tup
     return np.nonzero(100 * shares >= percent * (both - shares))
 
 
-def _verify(pairs: DataFrame, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, percent: int, every: bool = False) -> DataFrame:
+    """Links ``(a, b)`` of the block pairs: all of them (``every``), or those that connect what was apart.
+
+    The latter come with rows ``(a, null, linked)``: the documents of other classes that those of class a link with.
+    """
+
     def verify(batches):
         for batch in batches:
-            a, b = [], []
+            a, b, n = [], [], []
             for left, right in zip(batch.column("left"), batch.column("right")):
                 left, right = left.values, right.values
-                ids = [x.field("class").to_numpy(zero_copy_only=False) for x in (left, right)]
+                ids, copies = ([x.field(c).to_numpy(zero_copy_only=False) for x in (left, right)]
+                               for c in ("class", "copies"))
                 sets = [[np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in x.field("set")] for x in (left, right)]
                 rows, cols = linked(*sets, percent)
+                # A block that meets itself shows each link from both sides, and each class with itself.
+                itself = bool(np.isin(ids[0][:1], ids[1]).any())
+                other = ids[0][rows] < ids[1][cols] if itself else np.ones(len(rows), dtype=bool)
+                rows, cols = rows[other], cols[other]
                 both, index = np.unique(np.concatenate(ids), return_inverse=True)
-                for x, y in _forest(np.arange(len(both)), index[rows], index[len(ids[0]) + cols]):
-                    a.append(int(both[x]))
-                    b.append(int(both[y]))
-            yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    return pairs.mapInArrow(verify, "a long, b long")
-
-
-def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """One row per document: doc_id, text_key, n_shingles, component (null without shingles), component_id."""
+                x, y = index[rows], index[len(ids[0]) + cols]
+                if every:
+                    a += both[x].tolist()
+                    b += both[y].tolist()
+                    n += [None] * len(x)
+                    continue
+                for i, j in _forest(np.arange(len(both)), x, y):
+                    a.append(int(both[i]))
+                    b.append(int(both[j]))
+                    n.append(None)
+                times = np.zeros(len(both), dtype=np.int64)
+                times[index] = np.concatenate(copies)
+                total = np.zeros(len(both), dtype=np.int64)
+                np.add.at(total, x, times[y])
+                np.add.at(total, y, times[x])
+                met = np.flatnonzero(total)
+                a += both[met].tolist()
+                b += [None] * len(met)
+                n += total[met].tolist()
+            yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()),
+                                              "linked": pa.array(n, pa.int64())})
+
+    return pairs.mapInArrow(verify, "a long, b long, linked long")
+
+
+def _candidates(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sketch of every document, the classes of equal sets, and the pairs of blocks that may hold links."""
     rows = stored(_sketch(docs, width, percent), "jaccard_rows")
     filled = rows.filter("class is not null")
     classes = (filled.groupBy("class")
                .agg(F.min("doc_id").alias("least_id"), F.min("text_key").alias("text_key"),
-                    F.first("n_shingles").alias("n"), F.max(F.size("prefix")).alias("k")))
+                    F.first("n_shingles").alias("n"), F.count("*").alias("copies"), F.max(F.size("prefix")).alias("k")))
     postings = filled.dropDuplicates(["class"]).select("class", F.explode("prefix").alias("token"))
     # Most shingles of a prefix occur in no other one.
     shared = postings.groupBy("token").agg(F.count("*").alias("sets")).filter("sets > 1").select("token")
@@ -228,15 +256,26 @@ def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
                              F.col("members").alias(m)) for s, m in (("a", "left"), ("b", "right"))}
     pairs = (meet.join(side["a"], "group_a").join(side["b"], "group_b")
              .filter("group_a <> group_b or block_a <= block_b"))
-    found = components(_verify(pairs.select("left", "right"), percent))
+    return rows, classes, pairs.select("left", "right")
 
-    named = classes.join(found, F.col("class") == F.col("node"), "left").select(
-        "class", "least_id", F.coalesce("component", "class").alias("component"))
+
+def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """One row per document: doc_id, text_key, n_shingles, component (null without shingles), component_id, n_links."""
+    rows, classes, pairs = _candidates(docs, width, percent)
+    links = stored(_verify(pairs, percent), "jaccard_links")
+    found = components(links.filter("b is not null"))
+    linked_with = links.filter("b is null").groupBy(F.col("a").alias("class")).agg(F.sum("linked").alias("linked"))
+
+    named = classes.join(found, F.col("class") == F.col("node"), "left").join(linked_with, "class", "left").select(
+        "class", "least_id", F.coalesce("component", "class").alias("component"),
+        (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"))
     names = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    label = stored(named.join(names, "component").select("class", "component", "component_id"), "jaccard_components")
+    label = stored(named.join(names, "component").select("class", "component", "component_id", "n_links"),
+                   "jaccard_components")
     return (rows.drop("prefix").join(label, "class", "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-            .select("doc_id", "text_key", "n_shingles", "component", "component_id"))
+            .withColumn("n_links", F.coalesce("n_links", F.lit(0)))
+            .select("doc_id", "text_key", "n_shingles", "component", "component_id", "n_links"))
 
 
 def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -249,9 +288,23 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     none).  An empty table gives an empty result.
 
     Returns one row per input row: doc_id, n_shingles, component_id (the least doc_id it is linked to, over any
-    number of links, itself included).  Sets are compared by 64-bit shingle hashes.
+    number of links, itself included), n_links (other rows it is directly linked with).  Sets are compared by 64-bit
+    shingle hashes.
+    """
+    return _components(docs, width, percent).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Every link of ``jaccard_join`` between different shingle sets, once: doc_id, other_id.
+
+    Documents with equal sets stand as one, under their least doc_id (null if none has one).  A family of m different
+    near copies has up to m * (m - 1) / 2 links.
     """
-    return _components(docs, width, percent).select("doc_id", "n_shingles", "component_id")
+    _, classes, pairs = _candidates(docs, width, percent)
+    a, b = (classes.select(F.col("class").alias(c), F.col("least_id").alias(f"id_{c}")) for c in ("a", "b"))
+    return (_verify(pairs, percent, every=True).join(a, "a").join(b, "b")
+            .select(F.least("id_a", "id_b").alias("doc_id"),
+                    F.when(F.col("id_a").isNotNull() & F.col("id_b").isNotNull(), F.greatest("id_a", "id_b")).alias("other_id")))
 
 
 def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -278,4 +331,5 @@ def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate component of every document, by shingles of four words and a similarity of 0.85."""
-    return jaccard_join(tables.documents(spark, tables_dir), width=4, percent=85)
+    found = jaccard_join(tables.documents(spark, tables_dir), width=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")
