@@ -32,13 +32,15 @@ COUNTERS = 1 << 20
 SLICE = 1 << 14
 # Members of a block hold about this many shingles together (8 bytes each).
 BLOCK_SHINGLES = 1 << 17
+# And so many at most, as the comparison of two blocks has a counter for each pair of their members.
+BLOCK_MEMBERS = 1 << 11
 # Shingles that two prefixes must have in common.  More make the prefixes longer and chance meetings rarer.
 SHARED = 3
 # A class joins the group of the class it shares this part of its prefix with.
 GROUP_SHARE = 0.3
 
 
-def _sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for first, data, offsets in text_groups(column):
         words = Words(data, offsets)
         found, bounds = shingles(words.hashes(), words.bounds, width)
@@ -51,7 +53,7 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
     def count(batches):
         total = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
-            for _, found, _ in _sets(batch.column(0), width):
+            for _, found, _ in shingle_sets(batch.column(0), width):
                 total += np.bincount((found >> np.uint64(44)).astype(np.int64), minlength=COUNTERS)
         parts = total.reshape(-1, SLICE)
         yield pa.RecordBatch.from_pydict({
@@ -74,6 +76,11 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
     return out
 
 
+def set_class(own: np.ndarray) -> int:
+    """Fingerprint of a set of distinct shingles; equal sets have equal ones."""
+    return int(mix(np.array([mix(own).sum() + np.uint64(len(own))]))[0].view(np.int64))
+
+
 def _prefix_length(n: int, percent: int) -> int:
     return min(n, n - -(-percent * n // 100) + SHARED)
 
@@ -85,7 +92,7 @@ def _sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def sketch(batches):
         for batch in batches:
             sizes, classes, prefixes = [], [], []
-            for _, found, bounds in _sets(batch.column("text"), width):
+            for _, found, bounds in shingle_sets(batch.column("text"), width):
                 for i in range(len(bounds) - 1):
                     own = np.unique(found[bounds[i]:bounds[i + 1]])
                     n = len(own)
@@ -94,7 +101,7 @@ def _sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
                         classes.append(None)
                         prefixes.append(None)
                         continue
-                    classes.append(int(mix(np.array([mix(own).sum() + np.uint64(n)]))[0].view(np.int64)))
+                    classes.append(set_class(own))
                     rank = counts.value[(own >> np.uint64(44)).astype(np.int64)]
                     k = _prefix_length(n, percent)
                     prefixes.append(own[np.argsort(rank, kind="stable")[:k]].view(np.int64))
@@ -107,14 +114,14 @@ def _sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
             .mapInArrow(sketch, "doc_id long, text_key long, n_shingles long, class long, prefix array<long>"))
 
 
-def _groups(postings: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The group of each class: the least class that it shares much of its prefix with, else itself."""
+def _groups(postings: DataFrame, sizes: DataFrame, share: float) -> DataFrame:
+    """The group of each class: the least class that it shares this part of its prefix with, else itself."""
     centre = postings.groupBy("token").agg(F.min("class").alias("centre"))
     votes = (postings.join(centre, "token").groupBy("class", "centre")
              .agg(F.count("*").alias("shared")))
     best = votes.groupBy("class").agg(F.max(F.struct("shared", (-F.col("centre")).alias("order"), "centre")).alias("v"))
     return best.join(sizes, "class").select(
-        "class", "n", "copies", "text_key", F.when(F.col("v.shared") >= GROUP_SHARE * F.col("k"), F.col("v.centre"))
+        "class", "n", "copies", "text_key", F.when(F.col("v.shared") >= share * F.col("k"), F.col("v.centre"))
         .otherwise(F.col("class")).alias("group"))
 
 
@@ -124,7 +131,7 @@ def _blocks(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
     def sets(batches):
         for batch in batches:
             out = []
-            for _, found, bounds in _sets(batch.column("text"), width):
+            for _, found, bounds in shingle_sets(batch.column("text"), width):
                 out += [np.unique(found[bounds[i]:bounds[i + 1]]).tobytes() for i in range(len(bounds) - 1)]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("class", "copies", "group", "block")), pa.array(out, pa.binary())],
@@ -219,9 +226,13 @@ def _verify(pairs: DataFrame, percent: int, every: bool = False) -> DataFrame:
     return pairs.mapInArrow(verify, "a long, b long, linked long")
 
 
-def _candidates(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The sketch of every document, the classes of equal sets, and the pairs of blocks that may hold links."""
-    rows = stored(_sketch(docs, width, percent), "jaccard_rows")
+def candidate_pairs(docs: DataFrame, rows: DataFrame, width: int, percent: int, shared_tokens: int = SHARED,
+                    group_share: float = GROUP_SHARE) -> tuple[DataFrame, DataFrame]:
+    """The classes of equal sets, and the pairs of blocks that may hold links.
+
+    ``rows`` is a stored sketch of every document: doc_id, text_key, n_shingles, class and prefix, of which linked
+    sets have ``shared_tokens`` tokens in common.
+    """
     filled = rows.filter("class is not null")
     classes = (filled.groupBy("class")
                .agg(F.min("doc_id").alias("least_id"), F.min("text_key").alias("text_key"),
@@ -231,9 +242,10 @@ def _candidates(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, D
     shared = postings.groupBy("token").agg(F.count("*").alias("sets")).filter("sets > 1").select("token")
     postings = stored(postings.join(shared, "token"), "jaccard_postings")
 
-    groups = stored(_groups(postings, classes), "jaccard_groups")
+    groups = stored(_groups(postings, classes, group_share), "jaccard_groups")
     sizes = groups.groupBy("group").agg(
-        F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("members"))
+        F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_MEMBERS)).cast("int").alias("blocks"),
+        F.count("*").alias("members"))
     held = postings.join(groups.select("class", "group", "n"), "class").groupBy("token", "group").agg(
         F.min("n").alias("least"), F.max("n").alias("most"))
     left, right = (held.select("token", *[F.col(c).alias(f"{c}_{side}") for c in ("group", "least", "most")])
@@ -243,7 +255,7 @@ def _candidates(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, D
             .filter(f"100 * most_a >= {percent} * least_b and 100 * most_b >= {percent} * least_a")
             .groupBy("group_a", "group_b")
             .agg(F.count("*").alias("common"), F.min(F.least("least_a", "least_b")).alias("least"))
-            .filter(F.col("common") >= F.least(F.lit(SHARED), F.ceil(F.col("least") * percent / 100)))
+            .filter(F.col("common") >= F.least(F.lit(shared_tokens), F.ceil(F.col("least") * percent / 100)))
             .select("group_a", "group_b")
             .union(sizes.filter("members > 1").select("group", F.col("group"))))
     meet = stored(meet, "jaccard_pairs")
@@ -256,12 +268,17 @@ def _candidates(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, D
                              F.col("members").alias(m)) for s, m in (("a", "left"), ("b", "right"))}
     pairs = (meet.join(side["a"], "group_a").join(side["b"], "group_b")
              .filter("group_a <> group_b or block_a <= block_b"))
-    return rows, classes, pairs.select("left", "right")
+    return classes, pairs.select("left", "right")
 
 
 def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """One row per document: doc_id, text_key, n_shingles, component (null without shingles), component_id, n_links."""
-    rows, classes, pairs = _candidates(docs, width, percent)
+    rows = stored(_sketch(docs, width, percent), "jaccard_rows")
+    return name_components(rows, *candidate_pairs(docs, rows, width, percent), percent)
+
+
+def name_components(rows: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Verify the pairs of blocks on whole sets, join what is linked and name each document's component."""
     links = stored(_verify(pairs, percent), "jaccard_links")
     found = components(links.filter("b is not null"))
     linked_with = links.filter("b is null").groupBy(F.col("a").alias("class")).agg(F.sum("linked").alias("linked"))
@@ -300,7 +317,8 @@ def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     Documents with equal sets stand as one, under their least doc_id (null if none has one).  A family of m different
     near copies has up to m * (m - 1) / 2 links.
     """
-    _, classes, pairs = _candidates(docs, width, percent)
+    rows = stored(_sketch(docs, width, percent), "jaccard_rows")
+    classes, pairs = candidate_pairs(docs, rows, width, percent)
     a, b = (classes.select(F.col("class").alias(c), F.col("least_id").alias(f"id_{c}")) for c in ("a", "b"))
     return (_verify(pairs, percent, every=True).join(a, "a").join(b, "b")
             .select(F.least("id_a", "id_b").alias("doc_id"),
