@@ -12,7 +12,7 @@ from thesisflow.operators.rewrite import rewrite_records
 from thesisflow.plans.catalog import catalog_record_counts_table
 from thesisflow.plans.vendor import export_catalog_binary_table, export_catalog_xml_table, outgoing_records
 from thesisflow.sinks.catalog import export_catalog_binary, export_catalog_xml
-from thesisflow.sources.vendor import exported_files, scan_vendor_catalog
+from thesisflow.sources.vendor import load_catalog_folder
 
 D = [dt.date(2020, 1, n) for n in range(1, 10)]
 
@@ -85,7 +85,7 @@ def test_written_files_hold_whole_collections_and_read_back(spark):
     assert len(glob.glob(f"{folder}/xml/*/*/*/part-*")) == 1
     assert export_catalog_binary(records, f"{folder}/marc").filter("error is not null").count() == 0
     campuses = spark.createDataFrame([("uci", "Irvine")], "campus string, vendor_name string")
-    back = scan_vendor_catalog(exported_files(spark, f"{folder}/marc", campuses), campuses).orderBy("record_pos").collect()
+    back = load_catalog_folder(spark, f"{folder}/marc", campuses).orderBy("record_pos").collect()
     assert [(r.record_pos, r.record_id, r.error, r.fields[1].subfields[0].value) for r in back] == [
         (1, "11", None, " Tidal marsh 1 "), (2, "12", None, " Tidal marsh 2 "),
         (3, "21", None, " Tidal marsh 1 "), (4, "22", None, " Tidal marsh 2 ")]

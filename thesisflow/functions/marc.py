@@ -27,8 +27,10 @@ def _constant(key: tuple, build) -> Column:
 
 
 def sub(code: str, value) -> Column:
+    """A subfield; a missing value is an empty text, as catalog files have no NULL."""
     def build():
-        return F.struct(F.lit(code).alias("code"), lit_or(value).cast("string").alias("value"))
+        text = F.coalesce(lit_or(value).cast("string"), F.lit(""))
+        return F.struct(F.lit(code).alias("code"), text.alias("value"))
     if isinstance(value, str):
         return _constant(("sub", code, value), build)
     return build()

@@ -74,13 +74,20 @@ def ingest_versions(inv_objects: DataFrame, inv_ingests: DataFrame) -> DataFrame
 def ingest_ledger(inv_objects: DataFrame, inv_ingests: DataFrame, as_of: dt.date) -> DataFrame:
     """One row per ARK from its latest ETD job up to ``as_of`` (ties: larger job id).
 
-    Jobs are first reduced to the latest per object with a map-side combined
-    aggregate, so an object with millions of jobs costs one row per task
-    before it reaches the join; the object side then joins one row per object.
+    An object with millions of jobs costs one row per task before it reaches
+    the join; the object side then joins one row per object.
     """
-    jobs = _etd_jobs(inv_ingests.filter(before_day_end(F.col("submitted"), as_of)))
-    latest_job = latest_per_key(jobs, "inv_object_id", ["submit_date", "job_id"])
-    raw = latest_job.join(_objects(inv_objects), "inv_object_id", "inner").select(*RAW_INGEST_COLUMNS)
+    return ledger_of_jobs(inv_objects, latest_jobs(inv_ingests.filter(before_day_end(F.col("submitted"), as_of))))
+
+
+def latest_jobs(inv_ingests: DataFrame) -> DataFrame:
+    """The latest ETD job of each inventory object (ties: larger job id), combined map-side."""
+    return latest_per_key(_etd_jobs(inv_ingests), "inv_object_id", ["submit_date", "job_id"])
+
+
+def ledger_of_jobs(inv_objects: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The deposit ledger, given each object's latest job."""
+    raw = jobs.join(_objects(inv_objects), "inv_object_id", "inner").select(*RAW_INGEST_COLUMNS)
     return latest_per_key(normalize_ingests(raw), "merritt_ark", ["submit_date", "job_id"]) \
         .select(*LEDGER_COLUMNS)
 

@@ -68,6 +68,41 @@ def upsert_latest(current: DataFrame, batch: DataFrame, key, order) -> DataFrame
     return kept.unionByName(newest)
 
 
+def fold_changes(current: DataFrame | None, batch: DataFrame, key: str, order, columns: Sequence[str],
+                 latest: bool = True) -> DataFrame:
+    """Fold ``batch`` into a stored ledger and say what that changed, in one aggregation.
+
+    The row with the largest ``order`` wins, or with the smallest unless ``latest``.  Returns one row per key: the
+    ``order`` columns, the ledger's ``columns`` and ``change`` ('new', 'changed', or NULL if every column is as before).
+    """
+    rest = [c for c in columns if c != key and c not in order]
+    rows = batch.select(key, *order, *rest, F.lit(False).alias("_stored"))
+    if current is not None:
+        rows = current.select(key, *order, *rest, F.lit(True).alias("_stored")).unionByName(rows)
+    packed = F.struct(*order, *rest)
+    shown = [c for c in columns if c != key]
+    out = rows.groupBy(key).agg((F.max if latest else F.min)(packed).alias("_v"),
+                                F.max(F.when(F.col("_stored"), F.struct(*shown))).alias("_old"))
+    now = F.struct(*[F.col(f"_v.{c}").alias(c) for c in shown])
+    return out.select(key, *[F.col(f"_v.{c}").alias(c) for c in [*order, *rest]], _change(now).alias("change"))
+
+
+def _change(now: Column) -> Column:
+    return F.when(F.col("_old").isNull(), F.lit("new")).when(~now.eqNullSafe(F.col("_old")), F.lit("changed"))
+
+
+def mark_changes(previous: DataFrame | None, ledger: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """``ledger`` with ``change`` against its previous state, as in :func:`fold_changes`."""
+    shown = [c for c in columns if c != key]
+    rows = ledger.select(key, F.struct(*shown).alias("_now"))
+    old = F.lit(None).cast(rows.schema["_now"].dataType)
+    rows = rows.withColumn("_old", old)
+    if previous is not None:
+        rows = rows.unionByName(previous.select(key, old.alias("_now"), F.struct(*shown).alias("_old")))
+    both = rows.groupBy(key).agg(F.max("_now").alias("_now"), F.max("_old").alias("_old")).filter("_now is not null")
+    return both.select(key, "_now.*", _change(F.col("_now")).alias("change"))
+
+
 def insert_if_absent(current: DataFrame, batch: DataFrame, key, order) -> DataFrame:
     """First write wins: a batch row is added only when its key is new."""
     key = _as_list(key)

@@ -51,16 +51,18 @@ def _title_key(title):
     return F.array_join(F.slice(kept, 1, TITLE_WORDS), " ")
 
 
+def author_key(creator):
+    """Surname and first given name, accents folded; NULL if the name isn't written so."""
+    author = strip_accents(creator)
+    return F.when(author.rlike(AUTHOR_PATTERN), F.regexp_extract(author, AUTHOR_PATTERN, 0))
+
+
 def search_keys(candidates: DataFrame) -> DataFrame:
     """Author and title search keys (accents folded, stop words dropped)."""
-    author = strip_accents(F.col("obj_creator"))
-    ok = author.rlike(AUTHOR_PATTERN)
     return candidates.select(
-        "merritt_ark", "obj_creator", "obj_title",
-        F.when(ok, F.regexp_extract(author, AUTHOR_PATTERN, 0)).alias("author_key"),
+        "merritt_ark", "obj_creator", "obj_title", author_key(F.col("obj_creator")).alias("author_key"),
         _title_key(F.col("obj_title")).alias("title_key"),
-        F.when(~ok | author.isNull(), F.lit("bad_author")).alias("error"),
-    )
+    ).withColumn("error", F.when(F.col("author_key").isNull(), F.lit("bad_author")))
 
 
 def form_encode(c):

@@ -14,7 +14,8 @@ LINK_COLUMNS = ["eschol_link", "merritt_submit_date", "merritt_ark"]
 LINK_ORDER = ["fetched_on", "merritt_submit_date", "merritt_ark"]
 
 
-def _usable(feed_rows: DataFrame) -> DataFrame:
+def usable_links(feed_rows: DataFrame) -> DataFrame:
+    """Feed rows that carry a public link."""
     return feed_rows.filter(F.col("error").isNull() & F.col("eschol_link").isNotNull()
                             & (F.col("eschol_link") != "")).select("fetched_on", *LINK_COLUMNS)
 
@@ -25,13 +26,13 @@ def link_ledger(feed_rows: DataFrame, as_of: dt.date) -> DataFrame:
     Among rows of that fetch day the largest (merritt_submit_date, merritt_ark)
     wins, so the result does not depend on the order fetches are applied in.
     """
-    good = _usable(feed_rows).filter(F.col("fetched_on") <= F.lit(as_of))
+    good = usable_links(feed_rows).filter(F.col("fetched_on") <= F.lit(as_of))
     return latest_per_key(good, "eschol_link", LINK_ORDER).select(*LINK_COLUMNS)
 
 
 def link_versions(feed_rows: DataFrame) -> DataFrame:
     """The link ledger on every day: one row per link and fetch, with ``since`` and ``until``."""
-    return versions_per_key(_usable(feed_rows), "eschol_link", LINK_ORDER, F.col("fetched_on"))
+    return versions_per_key(usable_links(feed_rows), "eschol_link", LINK_ORDER, F.col("fetched_on"))
 
 
 def link_crosswalk(ingests: DataFrame, links: DataFrame) -> DataFrame:

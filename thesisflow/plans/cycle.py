@@ -12,17 +12,16 @@ from thesisflow.operators.delivery import catalog_record_counts, delivery_outbox
 from thesisflow.operators.inventory import daily_campus_counts
 from thesisflow.operators.outbox import (
     identifier_registrations, identifier_requests, identifier_retargets, record_deliveries)
-from thesisflow.operators.rewrite import rewrite_records
-from thesisflow.operators.routing import catalog_readiness, purge_eligibility
+from thesisflow.operators.routing import purge_eligibility
 from thesisflow.operators.vendor import accepted_records
 from thesisflow.plans.common import job_folder, write_table
-from thesisflow.plans.generation import all_generated, ready_submissions
-from thesisflow.plans.intake import submissions
+from thesisflow.plans.generation import all_generated
 from thesisflow.plans.inventory import inventory_sync_run, link_feed_sync_run
-from thesisflow.plans.ledgers import Ledgers
+from thesisflow.plans.ledgers import Ledgers, RunLedgers
 from thesisflow.plans.reports import campus_report_rows
-from thesisflow.plans.vendor import VendorBatch, rewritten
+from thesisflow.plans.vendor import VendorBatch, outgoing_records, rewritten
 from thesisflow.sinks.catalog import export_catalog_binary, export_catalog_xml
+from thesisflow.sinks.ledger_store import LedgerStore
 from thesisflow.sinks.reports import export_report_csv
 from thesisflow.operators.reports import CAMPUS_REPORT_SPECS
 
@@ -61,36 +60,35 @@ def access_links(spark: SparkSession, tables_dir: str, as_of: dt.date = settings
 
 
 def delivery_run(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF,
-                 run_ts: dt.datetime = settings.DEFAULT_RUN_TS, out_dir: str | None = None) -> DataFrame:
+                 run_ts: dt.datetime = settings.DEFAULT_RUN_TS, out_dir: str | None = None,
+                 store: LedgerStore | None = None) -> DataFrame:
     """Hand catalog files and CSV reports to the outbox, log deliveries; returns the plan.
 
+    Every record that is sent is logged, and nothing else.  The ledgers come from ``store`` if given; otherwise each is
+    derived once.
     Two snapshots of the delivery log are stored: ``deliveries_before`` (read
     by vendor matching) and ``deliveries`` (after this run's records are
     logged, read by the reports).
     """
     folder = job_folder(spark, "delivery_run", out_dir)
-    led = Ledgers(spark, tables_dir, as_of)
+    led = RunLedgers(spark, tables_dir, as_of, f"{folder}/ledgers", store)
     before = write_table(led.deliveries, f"{folder}/deliveries_before")
-    vb = VendorBatch(spark, tables_dir, as_of, deliveries=before)
+    vb = VendorBatch(spark, tables_dir, as_of, deliveries=before, ledgers=led)
     gate = write_table(vb.gate, f"{folder}/gate")
     accepted = accepted_records(vb.records, gate).withColumn("day", F.to_date("received_at")) \
         .withColumn("origin", F.lit("vendor"))
-    ready = catalog_readiness(submissions(spark, tables_dir), led.ingests, led.links, led.tables.campuses) \
-        .filter(F.col("status") == "ready")
-    after = write_table(record_deliveries(before, ready, accepted, vb.matches, run_ts), f"{folder}/deliveries")
-    gen = all_generated(spark, tables_dir, as_of).filter(F.col("error").isNull())
-    ven = rewrite_records(accepted, vb.matches, vb.tables.subjects).filter(F.col("error").isNull())
-    cols = ["source_file", "record_pos", "record_id", "campus", "leader", "fields", "day", "origin"]
-    outgoing = gen.select(*cols).unionByName(ven.select(*cols))
+    generated = write_table(all_generated(spark, tables_dir, as_of, led), f"{folder}/generated")
+    after = write_table(record_deliveries(before, generated, accepted, vb.matches, run_ts), f"{folder}/deliveries")
+    outgoing = write_table(outgoing_records(generated, accepted, vb.matches, vb.tables.subjects), f"{folder}/outgoing")
     export_catalog_binary(outgoing, f"{folder}/outbox/marc")
     files = (outgoing.select("campus", "day", "origin").distinct()
              .select("campus", F.concat_ws("/", F.lit(f"{folder}/outbox/marc"), F.concat(F.lit("campus="), "campus"),
                                            F.concat(F.lit("day="), F.col("day").cast("string")),
                                            F.concat(F.lit("origin="), "origin")).alias("path")))
-    counts = catalog_record_counts(gate.filter("accepted"), ready, led.tables.campuses)
+    counts = catalog_record_counts(gate.filter("accepted"), generated, led.tables.campuses)
     plan = write_table(delivery_plan(counts, daily_campus_counts(led.ingests, led.tables.campuses, as_of),
                                      led.tables.campuses), f"{folder}/plan")
-    report_rows = campus_report_rows(spark, tables_dir, as_of, deliveries=after)
+    report_rows = campus_report_rows(spark, tables_dir, as_of, deliveries=after, ledgers=led)
     written = export_report_csv(report_rows, f"{folder}/outbox/csv", as_of, CAMPUS_REPORT_SPECS)
     reports = written.select("campus", F.concat(F.lit(f"{folder}/outbox/csv/campus="), "campus",
                                                 F.lit(f"/day={as_of.isoformat()}")).alias("path"))

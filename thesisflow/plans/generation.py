@@ -23,10 +23,11 @@ from thesisflow.sources.tables import Tables
 from thesisflow.sources.vendor import scan_vendor_catalog
 
 
-def ready_submissions(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF) -> DataFrame:
+def ready_submissions(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF,
+                      ledgers: Ledgers | None = None) -> DataFrame:
     """Parsed submissions whose archive is ready for cataloging, with campus and link."""
-    led = Ledgers(spark, tables_dir, as_of)
-    subs = submissions(spark, tables_dir)
+    led = ledgers or Ledgers(spark, tables_dir, as_of)
+    subs = led.submissions
     route = catalog_readiness(subs, led.ingests, led.links, led.tables.campuses)
     ready = route.filter(F.col("status") == "ready").select("filename", "member", "landed_at", "campus", "eschol_link")
     return subs.join(ready, ["filename", "member", "landed_at"], "inner")
@@ -50,11 +51,12 @@ def generate_catalog_ucsd(spark: SparkSession, tables_dir: str, as_of: dt.date =
     return generated_records(spark, tables_dir, "ucsd", as_of)
 
 
-def all_generated(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF) -> DataFrame:
+def all_generated(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF,
+                  ledgers: Ledgers | None = None) -> DataFrame:
     """Records of every generating campus.  The ready submissions are stored
     once, so the documents are parsed once rather than once per campus."""
     t = Tables(spark, tables_dir)
-    ready = write_table(ready_submissions(spark, tables_dir, as_of),
+    ready = write_table(ready_submissions(spark, tables_dir, as_of, ledgers),
                         f"{run_folder(spark, 'ready_submissions')}/ready")
     out = None
     for campus in settings.GENERATING_CAMPUSES:
@@ -70,18 +72,14 @@ def catalog_generation_run(spark: SparkSession, tables_dir: str, as_of: dt.date
     Writes ``records`` (the generated rows), MARCXML and ISO 2709 files per
     campus, day and origin, and the updated ``deliveries`` ledger.  Returns the
     stored records.  Records with a failed lookup are kept in ``records`` with
-    their error but are neither exported nor logged.
+    their error; like the others they are exported and logged.
     """
     folder = job_folder(spark, "catalog_generation_run", out_dir)
     records = write_table(all_generated(spark, tables_dir, as_of), f"{folder}/records")
-    good = records.filter(F.col("error").isNull())
-    export_catalog_xml(good, f"{folder}/xml")
-    export_catalog_binary(good, f"{folder}/marc")
-    led = Ledgers(spark, tables_dir, as_of)
-    links = good.join(ready_submissions(spark, tables_dir, as_of)
-                      .select(F.col("filename").alias("source_file"), "member", "landed_at", "eschol_link"),
-                      ["source_file", "member", "landed_at"], "inner").select("eschol_link")
-    write_table(record_deliveries(led.deliveries, links, None, None, run_ts), f"{folder}/deliveries")
+    export_catalog_xml(records, f"{folder}/xml")
+    export_catalog_binary(records, f"{folder}/marc")
+    write_table(record_deliveries(Tables(spark, tables_dir).deliveries, records, None, None, run_ts),
+                f"{folder}/deliveries")
     return records.select(*RECORD_COLUMNS, "error")
 
 

@@ -29,8 +29,12 @@ def parsed_submissions(archives: DataFrame) -> DataFrame:
 
 def submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid parsed submissions, one row per distinct (filename, member, landed_at)."""
-    parsed = valid_submissions(parsed_submissions(Tables(spark, tables_dir).etd_archives))
-    return parsed.dropDuplicates(["filename", "member", "landed_at"])
+    return distinct_submissions(Tables(spark, tables_dir).etd_archives)
+
+
+def distinct_submissions(archives: DataFrame) -> DataFrame:
+    """Valid parsed submissions of ``archives``, one row per distinct (filename, member, landed_at)."""
+    return valid_submissions(parsed_submissions(archives)).dropDuplicates(["filename", "member", "landed_at"])
 
 
 def metadata_ledger(cleaned: DataFrame) -> DataFrame:

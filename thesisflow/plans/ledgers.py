@@ -9,16 +9,20 @@ jobs that only read them can compute them in the same plan.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thesisflow import settings
 from thesisflow.functions.dates import before_day_end
-from thesisflow.operators.inventory import ingest_ledger
+from thesisflow.operators.inventory import LEDGER_COLUMNS, ingest_ledger
 from thesisflow.operators.ledger import earliest_per_key
-from thesisflow.operators.links import link_ledger
-from thesisflow.plans.intake import metadata_ledger_from_archives
+from thesisflow.operators.links import LINK_COLUMNS, link_ledger
+from thesisflow.operators.metadata import METADATA_COLUMNS, clean_metadata, flatten_metadata
+from thesisflow.plans.common import write_table
+from thesisflow.plans.intake import distinct_submissions, metadata_ledger
+from thesisflow.sinks.ledger_store import LedgerStore
 from thesisflow.sources.feed import scan_link_feed
 from thesisflow.sources.gateway import parse_gateway_responses
 from thesisflow.sources.tables import Tables
@@ -39,20 +43,30 @@ def gateway_entries(parsed: DataFrame) -> DataFrame:
 
 
 class Ledgers:
-    """Ledgers computed from the tables below ``tables_dir`` as of a run date."""
+    """Ledgers as of a run date: read from ``store`` if given, else computed from the tables below ``tables_dir``."""
 
     def __init__(self, spark: SparkSession, tables_dir: str,
-                 as_of: dt.date = settings.DEFAULT_AS_OF):
+                 as_of: dt.date = settings.DEFAULT_AS_OF, store: LedgerStore | None = None):
         self.spark = spark
         self.tables = Tables(spark, tables_dir)
         self.as_of = as_of
+        self.store = store
+
+    @property
+    def submissions(self) -> DataFrame:
+        """Valid parsed submissions, one row per distinct (filename, member, landed_at)."""
+        return distinct_submissions(self.tables.etd_archives)
 
     @property
     def metadata(self) -> DataFrame:
-        return metadata_ledger_from_archives(self.tables.etd_archives)
+        if self.store:
+            return self.store.read("metadata").select(*METADATA_COLUMNS)
+        return metadata_ledger(clean_metadata(flatten_metadata(self.submissions)))
 
     @property
     def ingests(self) -> DataFrame:
+        if self.store:
+            return self.store.read("ingests").select(*LEDGER_COLUMNS)
         return ingest_ledger(self.tables.inv_objects, self.tables.inv_ingests, self.as_of)
 
     @property
@@ -61,12 +75,48 @@ class Ledgers:
 
     @property
     def links(self) -> DataFrame:
+        if self.store:
+            return self.store.read("links").select(*LINK_COLUMNS)
         return link_ledger(self.feed, self.as_of)
 
     @property
     def gateway(self) -> DataFrame:
+        if self.store:
+            return self.store.read("gateway").select(*GATEWAY_COLUMNS)
         return gateway_ledger(parse_gateway_responses(self.tables.gateway_responses), self.as_of)
 
     @property
     def deliveries(self) -> DataFrame:
         return self.tables.deliveries
+
+
+class RunLedgers(Ledgers):
+    """Ledgers that several steps of one job read: each is written below ``folder`` when first used, and read from there.
+
+    The submissions are written too, so every document is parsed once however many steps need it.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, as_of: dt.date, folder: str,
+                 store: LedgerStore | None = None):
+        super().__init__(spark, tables_dir, as_of, store)
+        self._folder = folder
+
+    @cached_property
+    def submissions(self) -> DataFrame:
+        return write_table(super().submissions, f"{self._folder}/submissions")
+
+    @cached_property
+    def metadata(self) -> DataFrame:
+        return write_table(super().metadata, f"{self._folder}/metadata")
+
+    @cached_property
+    def ingests(self) -> DataFrame:
+        return write_table(super().ingests, f"{self._folder}/ingests")
+
+    @cached_property
+    def links(self) -> DataFrame:
+        return write_table(super().links, f"{self._folder}/links")
+
+    @cached_property
+    def gateway(self) -> DataFrame:
+        return write_table(super().gateway, f"{self._folder}/gateway")

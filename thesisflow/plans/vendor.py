@@ -22,7 +22,6 @@ from thesisflow.plans.intake import metadata_versions
 from thesisflow.plans.ledgers import Ledgers, gateway_entries
 from thesisflow.schemas import RECORD_COLUMNS
 from thesisflow.sinks.catalog import export_catalog_binary, export_catalog_xml
-from thesisflow.sources.catalog_xml import read_collection_texts, scan_catalog_xml
 from thesisflow.sources.feed import scan_link_feed
 from thesisflow.sources.gateway import parse_gateway_responses
 from thesisflow.sources.tables import Tables
@@ -33,8 +32,8 @@ class VendorBatch:
     """The vendor files of a deployment with their checks, computed lazily."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF,
-                 deliveries: DataFrame | None = None):
-        self.ledgers = Ledgers(spark, tables_dir, as_of)
+                 deliveries: DataFrame | None = None, ledgers: Ledgers | None = None):
+        self.ledgers = ledgers or Ledgers(spark, tables_dir, as_of)
         self.tables = self.ledgers.tables
         self._deliveries = deliveries
         self._folder = run_folder(spark, "vendor_batch")
@@ -122,11 +121,6 @@ def export_catalog_binary_table(spark: SparkSession, tables_dir: str, as_of: dt.
     return export_catalog_binary(_stored_outgoing(spark, tables_dir, as_of, folder), f"{folder}/marc")
 
 
-def read_catalog_xml(spark: SparkSession, path: str, campuses: DataFrame) -> DataFrame:
-    """Catalog records of every MARCXML file below ``path``."""
-    return scan_catalog_xml(read_collection_texts(spark, path), campuses)
-
-
 def rewritten(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.DEFAULT_AS_OF,
               campuses: list[str] | None = None) -> DataFrame:
     """Records of accepted vendor files, rewritten by their campus's rule."""
@@ -153,8 +147,8 @@ def vendor_rewrite_run(spark: SparkSession, tables_dir: str, as_of: dt.date = se
 
     Writes ``gate`` (one row per file), ``rewritten`` records and their
     MARCXML and ISO 2709 exports.  Only records of accepted files are
-    rewritten; a record whose rewrite lacks a link keeps its error and is not
-    exported.
+    rewritten; a failed lookup leaves its error beside the record and holds it
+    not back.
     """
     folder = job_folder(spark, "vendor_rewrite_run", out_dir)
     vb = VendorBatch(spark, tables_dir, as_of)
@@ -162,9 +156,8 @@ def vendor_rewrite_run(spark: SparkSession, tables_dir: str, as_of: dt.date = se
     accepted = accepted_records(vb.records, gate).withColumn("day", F.to_date("received_at")) \
         .withColumn("origin", F.lit("vendor"))
     out = write_table(rewrite_records(accepted, vb.matches, vb.tables.subjects), f"{folder}/rewritten")
-    good = out.filter(F.col("error").isNull())
-    export_catalog_xml(good, f"{folder}/xml")
-    export_catalog_binary(good, f"{folder}/marc")
+    export_catalog_xml(out, f"{folder}/xml")
+    export_catalog_binary(out, f"{folder}/marc")
     return gate
 
 

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import zipfile
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thesisflow.sources.pieces import decoded_path
+
 
 def is_submission_member(member) -> F.Column:
     """A member ending ``_DATA.xml`` whose last path segment is not a dot file."""
@@ -12,6 +19,47 @@ def is_submission_member(member) -> F.Column:
     return member.endswith("_DATA.xml") & ~last.startswith(".")
 
 
+def _submissions_in(content: pa.Scalar) -> list[tuple[str | None, str | None]]:
+    """Name and text of each submission document in a zip file; one empty entry if any can't be read in full."""
+    try:
+        with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as archive:
+            names = [n for n in dict.fromkeys(archive.namelist())
+                     if n.endswith("_DATA.xml") and not n.rsplit("/", 1)[-1].startswith(".")]
+            return [(n, archive.read(n).decode("utf-8")) for n in names]
+    except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError, NotImplementedError):
+        return [(None, None)]
+
+
+def load_archive_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Submission documents of the zip files below ``path``, in the form of :func:`scan_submission_archives`.
+
+    A file lies in a folder ``landed_at=<time>``, or else landed when it was last changed.  Only the submission
+    documents are unpacked, on the executors; other members may be of any size or damaged.  A file that is no zip file,
+    or whose documents can't be read in full as UTF-8, gives one row with ``error = 'unreadable_archive'``.
+    """
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, landed_at, content in zip(*(batch.column(c) for c in ("file", "landed_at", "content"))):
+                found = _submissions_in(content)
+                members, texts = [m for m, _ in found], [t for _, t in found]
+                n = len(members)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([file.as_py()] * n, pa.string()), pa.array(members, pa.string()),
+                     pa.array(texts, pa.string()), pa.array([landed_at.as_py()] * n, landed_at.type)],
+                    ["file", "member", "xml", "landed_at"])
+
+    name = decoded_path(F.col("path"))
+    folder = F.regexp_extract(name, "/landed_at=([^/]*)/[^/]*$", 1)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .select(F.substring_index(name, "/", -1).alias("file"), F.coalesce(
+                 folder.try_cast("timestamp_ntz"), F.col("modificationTime").cast("timestamp_ntz")).alias("landed_at"),
+                 "content"))
+    return (files.mapInArrow(unpack, "file string, member string, xml string, landed_at timestamp_ntz").distinct()
+            .select(F.col("file").alias("filename"), "member", "xml", "landed_at",
+                    F.when(F.col("member").isNull(), F.lit("unreadable_archive")).alias("error")))
+
+
 def submission_documents(archives: DataFrame) -> DataFrame:
     """Submission documents of an archive listing, repeats kept.
 

@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thesisflow.sources.pieces import decoded_path, read_pieces
+
+CATALOG_COLUMNS = ["source_file", "record_pos", "record_id", "campus", "leader", "fields", "error"]
 RECORD_END = "\x1d"
 FIELD_END = "\x1e"
 SUBFIELD_MARK = "\x1f"
@@ -65,13 +68,14 @@ def offsets_agree(entries: Column) -> Column:
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """One row per record of each file: (source_file, received_at, record_pos, rec)."""
-    # An invalid byte becomes a replacement character; the record's lengths then disagree, which flags it as bad.
-    text = F.make_valid_utf8(F.col("content").cast("string"))
+    """One row per record of each file: (source_file, received_at, record_pos, rec), bytes as they are."""
+    # One character per byte: splitting text that is not UTF-8 would change its bytes.
+    text = F.decode("content", "ISO-8859-1")
     return (files.select("source_file", "received_at",
                          F.posexplode(F.split(text, RECORD_END, -1)).alias("_pos", "rec"))
             .filter(F.col("rec") != "")
-            .select("source_file", "received_at", (F.col("_pos") + 1).alias("record_pos"), "rec"))
+            .select("source_file", "received_at", (F.col("_pos") + 1).alias("record_pos"),
+                    F.encode("rec", "ISO-8859-1").cast("string").alias("rec")))
 
 
 def decode_records(recs: DataFrame) -> DataFrame:
@@ -79,8 +83,9 @@ def decode_records(recs: DataFrame) -> DataFrame:
 
     Stages: locate the directory, split the field area once, pair entries
     with bodies, then check lengths and decode.  Leader lengths and every
-    directory entry are checked against the bytes.
+    directory entry are checked against the bytes, which must be UTF-8.
     """
+    recs = recs.withColumn("_utf8", F.is_valid_utf8("rec")).withColumn("rec", F.make_valid_utf8("rec"))
     dir_end = F.instr(F.col("rec"), FIELD_END)
     located = recs.withColumn("_dir_end", dir_end)
     parts = located.select(
@@ -89,14 +94,14 @@ def decode_records(recs: DataFrame) -> DataFrame:
     paired = parts.withColumn("_entries", directory_entries(F.col("_directory"), F.col("_pieces")))
     leader = F.col("rec").substr(1, 24)
     n = F.size("_entries")
-    ok = ((F.length(leader) == 24) & (F.col("_dir_end") > 25) & (F.length("_directory") % 12 == 0)
+    ok = (F.col("_utf8") & (F.length(leader) == 24) & (F.col("_dir_end") > 25) & (F.length("_directory") % 12 == 0)
           & (leader.substr(1, 5).try_cast("int") == F.octet_length("rec") + 1)
           & (leader.substr(13, 5).try_cast("int") == F.col("_dir_end"))
           & (F.size("_pieces") == n + 1) & (F.element_at("_pieces", -1) == "")
           & offsets_agree(F.col("_entries")))
     checked = paired.withColumn("ok", F.coalesce(ok, F.lit(False)))
     return (checked.withColumn("fields", F.when(F.col("ok"), decode_fields(F.col("_entries"))))
-            .drop("_dir_end", "_directory", "_pieces", "_entries"))
+            .drop("_dir_end", "_directory", "_pieces", "_entries", "_utf8"))
 
 
 def vendor_campus(source_file: Column) -> Column:
@@ -111,27 +116,42 @@ def scan_vendor_catalog(vendor_files: DataFrame, campuses: DataFrame) -> DataFra
     lengths disagree has NULL fields and ``error = 'bad_record'``.
     """
     files = vendor_files.filter(F.lower(F.col("source_file")).endswith("unx"))
-    recs = decode_records(split_records(files))
+    return _record_rows(split_records(files), campuses).select(*CATALOG_COLUMNS, "received_at")
+
+
+def _record_rows(recs: DataFrame, campuses: DataFrame) -> DataFrame:
+    """Decoded records of ``recs`` (with ``source_file``, ``record_pos`` and ``rec``) and their campus."""
     # campuses is a fixed ten-row dimension table.
     dims = F.broadcast(campuses.select(F.col("vendor_name").alias("_vendor"), F.col("campus")))
-    out = (recs.select("source_file", "received_at", "record_pos",
-                       F.overlay(F.col("rec").substr(1, 24), F.lit("a"), 10, 1).alias("leader"),
-                       "fields",
-                       F.when(~F.col("ok"), F.lit("bad_record")).alias("error"),
-                       vendor_campus(F.col("source_file")).alias("_vendor"))
+    decoded = decode_records(recs)
+    out = (decoded.select(*[c for c in decoded.columns if c not in ("rec", "fields", "ok")],
+                          F.overlay(F.col("rec").substr(1, 24), F.lit("a"), 10, 1).alias("leader"),
+                          "fields",
+                          F.when(~F.col("ok"), F.lit("bad_record")).alias("error"),
+                          vendor_campus(F.col("source_file")).alias("_vendor"))
            .join(dims, "_vendor", "left"))
     record_id = F.try_element_at(F.filter("fields", lambda f: f["tag"] == "001"), F.lit(1))["value"]
-    return out.select("source_file", "record_pos", record_id.alias("record_id"), "campus", "leader",
-                      "fields", "error", "received_at")
+    return out.withColumn("record_id", record_id)
+
 
+# The folders that exported catalog files lie in; their own names carry no meaning.
+_EXPORTED = r"/campus=([^/]*)/day=[^/]*/origin=[^/]*/[^/]*$"
 
-def exported_files(spark: SparkSession, path: str, campuses: DataFrame) -> DataFrame:
-    """Binary catalog files written below ``path/campus=/day=/origin=``, named as :func:`scan_vendor_catalog` reads them."""
-    names = F.broadcast(campuses.select("campus", "vendor_name"))
-    return (spark.read.format("binaryFile").load(path).join(names, "campus")
-            .select(F.concat(F.lit("UC "), "vendor_name", F.lit(" MARC "), F.date_format("day", "yyyyMMdd"), F.lit("_"),
-                             F.substring_index("path", "/", -1), F.lit(".UNX")).alias("source_file"),
-                    F.col("modificationTime").alias("received_at"), "content"))
+
+def load_catalog_folder(spark: SparkSession, path: str, campuses: DataFrame) -> DataFrame:
+    """Records of every binary catalog file below ``path``, as :func:`scan_vendor_catalog` gives them.
+
+    Reads the vendor's files (names ending in ``unx``, any case) and those of
+    :func:`thesisflow.sinks.catalog.export_catalog_binary`, whose campus is that of their folder; other files are
+    skipped.  Files are read by record, so many tasks share a large one.
+    """
+    exported = F.regexp_extract("file", _EXPORTED, 1)
+    wanted = (F.lower("file").endswith("unx") | (exported != ""))
+    pieces = read_pieces(spark, path, RECORD_END, wanted).filter(F.col("piece") != "")
+    rows = _record_rows(pieces.select(
+        F.substring_index(decoded_path(F.col("file")), "/", -1).alias("source_file"), F.col("position").alias("record_pos"),
+        F.col("piece").alias("rec"), F.when(exported != "", exported).alias("_folder")), campuses)
+    return rows.withColumn("campus", F.coalesce("_folder", "campus")).select(*CATALOG_COLUMNS)
 
 
 def first_subfield(fields: Column, tag: str, code: str) -> Column:

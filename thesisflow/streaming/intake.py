@@ -5,7 +5,8 @@ The archive listing is read as a file stream; every micro-batch is parsed,
 cleaned and merged into the ledger inside ``foreachBatch``.  Each batch writes
 a complete ledger snapshot under its own batch id plus a commit marker, so a
 replayed batch only writes an identical snapshot, and a restart resumes from
-the checkpoint.  The merge keeps the ordering columns (landed_at, filename,
+the checkpoint.  Deposit requests and quarantined documents count once their
+batch is committed (see ``written_rows``).  The merge keeps the ordering columns (landed_at, filename,
 member) and takes the latest per local id, so the result does not depend on
 how the rows are split into batches.
 """
@@ -77,6 +78,18 @@ def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ledger_dir:
     _commit(spark, ledger_dir, attempt)
 
 
+def written_rows(spark: SparkSession, ledger_dir: str, name: str) -> DataFrame:
+    """The ``deposits`` or ``quarantine`` of every batch, once each.
+
+    A batch that was stopped before its commit, or replayed after it, has left
+    further folders; only one committed attempt per batch counts.
+    """
+    attempts = dict(_snapshots(spark, ledger_dir))
+    if not attempts:
+        raise RuntimeError(f"no committed batches under {ledger_dir}")
+    return spark.read.parquet(*[f"{ledger_dir}/{name}/{p.rsplit('/', 1)[-1]}" for p in attempts.values()])
+
+
 def start_incremental_intake(spark: SparkSession, landing: str, ledger_dir: str, checkpoint: str,
                              campuses: DataFrame, files_per_batch: int = 1000,
                              available_now: bool = True):
