@@ -206,12 +206,20 @@ def test_training_order_is_a_permutation_that_reads_back(spark, odd_docs):
     path = run_folder(spark, "training_order_test")
     docs = tables.stored(odd_docs.select("doc_id", F.col("text").alias("tokens"), "source"), "training_order_docs")
     placed = training_order.training_order(docs, path, sequence_bytes=64, shard_rows=100).toPandas()
-    assert sorted(placed.slot) == list(range(len(placed)))
+    count = placed.slot.max() + 1
+    assert set(placed.slot) == set(range(count))
     slots = {r.slot: bytes(r.tokens) for r in training_order.read_slots(spark, path, 150, 64, 100).collect()}
-    assert sorted(slots) == list(range(150, len(placed)))
+    assert sorted(slots) == list(range(150, count))
+    slots = {r.slot: bytes(r.tokens) for r in training_order.read_slots(spark, path, 0, 64, 100).collect()}
     texts = {r.doc_id: (r.tokens or "").encode() for r in docs.collect()}
-    for r in placed[placed.slot >= 150].dropna().itertuples():
-        assert slots[r.slot] == texts[r.doc_id][64 * r.sequence:64 * r.sequence + 64].ljust(64, b"\0")
+    sizes = placed.dropna().groupby("doc_id").n_bytes.sum()
+    assert set(sizes.index) == {i for i, t in texts.items() if t and i is not None}
+    for r in placed.dropna().itertuples():
+        at = r.offset - r.slot % 100 * 65
+        assert slots[r.slot][at:at + r.n_bytes] == texts[r.doc_id][r.start:r.start + r.n_bytes]
+        if r.start + r.n_bytes == len(texts[r.doc_id]) and at + r.n_bytes < 64:
+            assert slots[r.slot][at + r.n_bytes:at + r.n_bytes + 1] == training_order.SEPARATOR
+    assert training_order.training_order(docs.limit(0), run_folder(spark, "training_order_test")).collect() == []
 
 
 def test_licence_notices(spark):

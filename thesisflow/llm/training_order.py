@@ -25,6 +25,8 @@ SHARD_ROWS = 16384
 ROUNDS = 4
 # Ends each record; it is part of the stride.
 RECORD_END = "\x00"
+# Ends each document inside the sequences (the control character "end of text").
+SEPARATOR = b"\x03"
 
 
 def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
@@ -45,53 +47,81 @@ def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
 
 def training_order(docs: DataFrame, path: str, key: int = 1, sequence_bytes: int = SEQUENCE_BYTES,
                    shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Write every sequence of ``docs`` to its slot below ``path`` and return where each one lies.
+    """Write every sequence of ``docs`` to its slot below ``path`` and return where each document lies.
 
     ``docs`` has ``doc_id`` and ``tokens``: a string or binary column of token ids of fixed width.  A text is its own
-    token column for a byte-level model.  Documents are cut into sequences of ``sequence_bytes``; the last one is
-    filled with zeros.  Null and empty documents have no sequence, repeated rows have their own, and other columns are
-    ignored.  ``docs`` must be read from files: it is read twice, and a partition that changes in between is an error.
+    token column for a byte-level model.  The documents of a partition follow each other, each ended by ``SEPARATOR``,
+    and are cut into sequences of ``sequence_bytes``; only a partition's last sequence is filled with zeros.  Null and
+    empty documents are left out, repeated rows have their own place, and other columns are ignored.  ``docs`` must be
+    read from files: it is read more than once, and a partition that changes in between is an error.
 
-    Returns doc_id, sequence (number in its document), n_bytes (without filling), slot, shard, offset.
+    Returns one row per sequence that a document reaches into: doc_id, start (of that piece in the document), n_bytes,
+    slot, shard, offset (of the piece in the shard).
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("tokens").cast("string"))
-    n = F.ceil(F.octet_length("tokens") / sequence_bytes)
-    per_part = {r.part: r.n or 0 for r in docs.groupBy(F.spark_partition_id().alias("part")).agg(F.sum(n).alias("n"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("tokens").cast("string"),
+                       F.coalesce(F.octet_length("tokens"), F.lit(0)).cast("long").alias("size"))
+    used = F.when(F.col("size") > 0, F.col("size") + len(SEPARATOR))
+    per_part = {r.part: r.n or 0 for r in docs.groupBy(F.spark_partition_id().alias("part")).agg(F.sum(used).alias("n"))
                 .collect()}
     first, total = {}, 0
-    for part, rows in sorted(per_part.items()):
-        first[part], total = total, total + rows
+    for part, size in sorted(per_part.items()):
+        first[part], total = total, total + -(-size // sequence_bytes)
     starts = docs.sparkSession.sparkContext.broadcast((first, per_part))
 
-    def place(batches):
-        part = TaskContext.get().partitionId()
-        begin, seen = starts.value[0].get(part, 0), 0
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for row, data, offsets in text_groups(batch.column("tokens")):
-                size = np.diff(offsets)
-                cuts = -(-size // sequence_bytes)
-                doc = np.repeat(np.arange(len(size)), cuts)
-                number = np.arange(len(doc)) - np.repeat(np.cumsum(cuts) - cuts, cuts)
-                low = offsets[:-1][doc] + number * sequence_bytes
-                high = np.minimum(low + sequence_bytes, offsets[1:][doc])
-                raw = data.tobytes()
-                blocks = [raw[a:b].ljust(sequence_bytes, b"\0") for a, b in zip(low.tolist(), high.tolist())]
-                slots = permute(begin + seen + np.arange(len(doc)), total, key)
-                seen += len(doc)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(row + doc)), pa.array(number), pa.array(high - low),
-                     pa.array(slots), pa.array(blocks, pa.binary())], ["doc_id", "sequence", "n_bytes", "slot", "block"])
-        if seen != starts.value[1].get(part, 0):
+    def check(size):
+        if size != starts.value[1].get(TaskContext.get().partitionId(), 0):
             raise ValueError("The documents were dealt to other partitions when they were read again")
 
+    def pack(batches):
+        number, seen, rest = starts.value[0].get(TaskContext.get().partitionId(), 0), 0, b""
+        for batch in batches:
+            for _, data, offsets in text_groups(batch.column("tokens")):
+                raw, ends = data.tobytes(), offsets.tolist()
+                parts = [raw[a:b] + SEPARATOR for a, b in zip(ends, ends[1:]) if b > a]
+                seen += sum(map(len, parts))
+                packed = b"".join([rest, *parts])
+                whole = len(packed) // sequence_bytes
+                rest = packed[whole * sequence_bytes:]
+                yield blocks(number, [packed[i * sequence_bytes:(i + 1) * sequence_bytes] for i in range(whole)])
+                number += whole
+        if rest:
+            yield blocks(number, [rest.ljust(sequence_bytes, b"\0")])
+        check(seen)
+
+    def blocks(number, found):
+        slots = permute(number + np.arange(len(found)), total, key)
+        return pa.RecordBatch.from_arrays([pa.array(slots), pa.array(found, pa.binary())], ["slot", "block"])
+
+    def locate(batches):
+        number, seen = starts.value[0].get(TaskContext.get().partitionId(), 0), 0
+        for batch in batches:
+            size = batch.column("size").to_numpy()
+            ids = batch.column("doc_id").filter(pa.array(size > 0))
+            size = size[size > 0]
+            ends = seen + np.cumsum(size + len(SEPARATOR))
+            begin = ends - size - len(SEPARATOR)
+            seen = int(ends[-1]) if len(ends) else seen
+            low = begin // sequence_bytes
+            pieces = (begin + size - 1) // sequence_bytes - low + 1
+            doc = np.repeat(np.arange(len(size)), pieces)
+            sequence = low[doc] + np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            start = np.maximum(begin[doc], sequence * sequence_bytes)
+            end = np.minimum((begin + size)[doc], (sequence + 1) * sequence_bytes)
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(doc)), pa.array(start - begin[doc]), pa.array(end - start),
+                 pa.array(permute(number + sequence, total, key)), pa.array(start % sequence_bytes)],
+                ["doc_id", "start", "n_bytes", "slot", "at"])
+        check(seen)
+
     shard = F.floor(F.col("slot") / shard_rows)
-    placed = docs.mapInArrow(place, "doc_id long, sequence long, n_bytes long, slot long, block binary")
-    (placed.select(shard.alias("shard"), "slot", F.col("block").cast("string").alias("value"))
+    (docs.select("tokens").mapInArrow(pack, "slot long, block binary")
+     .select(shard.alias("shard"), "slot", F.col("block").cast("string").alias("value"))
      .repartitionByRange(max(1, -(-total // shard_rows)), "shard").sortWithinPartitions("shard", "slot")
      .select("shard", "value").write.partitionBy("shard").option("lineSep", RECORD_END).text(path))
     stride = sequence_bytes + len(RECORD_END)
-    return placed.drop("block").withColumn("shard", shard).withColumn("offset", F.col("slot") % shard_rows * stride)
+    return (docs.select("doc_id", "size").mapInArrow(locate, "doc_id long, start long, n_bytes long, slot long, at long")
+            .select("doc_id", "start", "n_bytes", "slot", shard.alias("shard"),
+                    (F.col("slot") % shard_rows * stride + F.col("at")).alias("offset")))
 
 
 def read_slots(spark: SparkSession, path: str, first: int = 0, sequence_bytes: int = SEQUENCE_BYTES,
