@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +22,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int = SAMPLE_PER_CLASS,
-                    chars: int = SAMPLE_CHARS) -> pa.Table:
+                    chars: int = SAMPLE_CHARS) -> DataFrame:
     """A bounded sample ``(text, label)`` of each class, by hashed doc_id, without held-out documents.
 
     Rows without id or label are left out.  A document labelled twice counts once, with its larger label.
@@ -31,4 +35,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     found = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
     # Repeated rows of one document count once.
     return (found.filter(F.length("text").between(1, chars)).groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-            .orderBy("doc_id").select("text", "label").toArrow())
+            .select("doc_id", "text", "label"))
+
+
+def fitted(fit: Callable[[pa.Table], Any], docs: DataFrame, labels: DataFrame, label: str, *bounds: int) -> Any:
+    """What ``fit`` makes of the labelled sample ``(text, label)``, in order of ids.
+
+    It runs in one task, as the sample is bounded: the driver only ever holds the finished model.
+    """
+    schema = pa.schema([("text", pa.string()), ("label", pa.int32())])
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [b.select(["text", "label"]).cast(schema) for b in batches]
+        yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(fit(pa.Table.from_batches(parts, schema)))],
+                                                            pa.binary())})
+
+    sample = labelled_sample(docs, labels, label, *bounds)
+    found = sample.repartition(1).sortWithinPartitions("doc_id").mapInArrow(train, "model binary").first()
+    return pickle.loads(found.model) if found else fit(schema.empty_table())

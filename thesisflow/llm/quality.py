@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thesisflow.llm import tables
-from thesisflow.llm.labelled import held_out, labelled_sample
+from thesisflow.llm.labelled import fitted, held_out
 from thesisflow.llm.textops import Words, mix, shingles, text_groups
 
 WORD_TERMS = 512
@@ -97,8 +97,10 @@ class NeighbourModel:
 
 
 def _all_counts(texts: pa.ChunkedArray) -> np.ndarray:
-    parts = [term_counts(data, offsets) for _, data, offsets in text_groups(texts)]
-    return np.concatenate(parts) if parts else np.zeros((0, TERMS), dtype=np.float32)
+    out = np.zeros((len(texts), TERMS), dtype=np.float32)
+    for first, data, offsets in text_groups(texts):
+        out[first:first + len(offsets) - 1] = term_counts(data, offsets)
+    return out
 
 
 def fit(sample: pa.Table) -> NeighbourModel:
@@ -111,8 +113,11 @@ def fit(sample: pa.Table) -> NeighbourModel:
     centre = counts.mean(axis=0)
     # Terms in few texts say more than those in all: the inverse document frequency.
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.3
-    centred = (counts - centre) * idf
-    values, axes = np.linalg.eigh(centred.T @ centred)
+    products = np.zeros((TERMS, TERMS))
+    for low in range(0, len(counts), 256):  # in blocks, to need little memory
+        centred = (counts[low:low + 256] - centre) * idf
+        products += centred.T @ centred
+    values, axes = np.linalg.eigh(products)
     axes = (idf[:, None] * axes[:, np.argsort(-values)[:DIMENSIONS]]).astype(np.float32)
     model = NeighbourModel(centre, axes, np.zeros((0, 1), np.float32), labels)
     model.vectors = model.project(counts)
@@ -125,7 +130,7 @@ def quality_score(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Colu
     ``docs`` needs doc_id and text, ``labels`` doc_id and quality (0 or 1).  Whole texts are read, of any length.  Null
     and empty texts are scored like a text without terms.  Without any labels every score is 0.5.
     """
-    model = docs.sparkSession.sparkContext.broadcast(fit(labelled_sample(docs, labels, "quality")))
+    model = docs.sparkSession.sparkContext.broadcast(fitted(fit, docs, labels, "quality"))
 
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:

@@ -11,6 +11,8 @@ from thesisflow.session import run_folder
 
 # A table joined by broadcast has at most this many short rows.
 BROADCAST_ROWS = 200_000
+# Texts pass to Python in Arrow batches of about this size.  Both sides hold a batch more than once.
+BATCH_BYTES = 8 << 20
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +30,12 @@ def stored(df: DataFrame, job: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Bound the memory that texts take on their way to Python, by a setting of the session."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs
+
+
 def small_side(df: DataFrame) -> DataFrame:
     """Mark a stored table of short rows for broadcast if its counted rows allow it.
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thesisflow.llm import tables
-from thesisflow.llm.labelled import held_out, labelled_sample
+from thesisflow.llm.labelled import fitted, held_out
 from thesisflow.llm.textops import NOT_LETTER, Words, mix, text_groups
 
 WINDOW = 24
@@ -266,7 +266,7 @@ def toxicity_score(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Col
     ``docs`` needs doc_id and text, ``labels`` doc_id and toxic (0 or 1).  Whole texts are read, of any length.  Null
     and empty texts are scored like a text without any known word.  Without toxic labels every score is near 0.
     """
-    net = docs.sparkSession.sparkContext.broadcast(fit(labelled_sample(docs, labels, "toxic", *SAMPLE)))
+    net = docs.sparkSession.sparkContext.broadcast(fitted(fit, docs, labels, "toxic", *SAMPLE))
 
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
