@@ -12,13 +12,13 @@ from thesisflow.llm import byte_pairs, jaccard_join, quality, source_mix, tables
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the toxicity network scores below 0.3."""
-    score = toxicity.toxicity_score(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    score = toxicity.toxicity_score(tables.in_small_batches(docs), spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.filter(score(docs["text"]) < 0.3)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose nearest labelled texts vote for them with 0.7 or more."""
-    score = quality.quality_score(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    score = quality.quality_score(tables.in_small_batches(docs), spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.filter(score(docs["text"]) >= 0.7)
 
 
@@ -34,7 +34,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text: doc_id, ids."""
-    return byte_pairs.encode_documents(docs, tables.tokenizer_file())
+    return byte_pairs.encode_documents(tables.in_small_batches(docs), tables.tokenizer_file())
 
 
 STAGES = [("toxicity", drop_toxic), ("quality classifier", keep_good), ("n-gram Jaccard join", drop_near_copies),
