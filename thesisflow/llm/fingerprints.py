@@ -11,7 +11,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thesisflow.llm import tables
@@ -20,8 +20,10 @@ from thesisflow.llm.textops import mix, text_groups
 
 BUCKETS = 256
 STEPS = (4, 9)
-# Documents, about, that are ordered together when each is paired with the next one.
+# Documents, about, that are ordered together when each is paired with the next one, and the most runs of a table.
+# Longer runs of a larger table are still sorted and read as streams.
 RUN_ROWS = 2048
+MOST_RUNS = 1 << 14
 # Quartile steps between unrelated digests, on average; as many or more count as no likeness.
 UNRELATED = 1.25 * BUCKETS
 
@@ -71,16 +73,34 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(digest, "doc_id long, fingerprint string")
 
 
+def _run_bounds(known: DataFrame) -> list[int]:
+    """Ascending ids that cut the rows into runs: at most ``MOST_RUNS`` of them."""
+    runs = min(MOST_RUNS, known.agg(F.count("doc_id")).first()[0] // RUN_ROWS)
+    if runs < 2:
+        return []
+    shares = [k / runs for k in range(1, runs)]
+    return sorted(set(known.agg(F.percentile_approx("doc_id", shares, 20 * runs)).first()[0]))
+
+
+def _bounds_reached(value: Column, bounds: list[int]) -> Column:
+    """How many of the ascending ``bounds`` are at most ``value``, by halving steps."""
+    if not bounds:
+        return F.when(value.isNotNull(), F.lit(0))
+    listed = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))])
+    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        (at + step <= len(bounds)) & (F.get(listed, at + step - 1) <= value), at + step).otherwise(at))
+    return F.when(value.isNotNull(), found)
+
+
 def _with_next(docs: DataFrame) -> DataFrame:
     """The documents in runs by descending doc_id; each run ends with a copy of the first row of the next run.
 
-    Adds ``run`` and ``copy``.  Runs are ranges of doc_id, so only ids decide them, and a run never exceeds
-    ``RUN_ROWS`` ids of a dense numbering.
+    Adds ``run`` and ``copy``.  Runs are cut at quantiles of doc_id, so they hold about equally many rows however the ids
+    are spread.
     """
     known = docs.select(F.col("doc_id").cast("long"), "text")
-    low, high, n = known.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
-    width = max(RUN_ROWS, -(-(high - low + 1) * RUN_ROWS // n)) if n else 1
-    run = F.coalesce(-F.floor((F.col("doc_id") - F.lit(low or 0)) / width), F.lit(1)).cast("long")
+    run = F.coalesce(-_bounds_reached(F.col("doc_id"), _run_bounds(known)), F.lit(1)).cast("long")
     tops = known.select("doc_id", run.alias("run")).groupBy("run").agg(F.max("doc_id").alias("top"))
     by_run = Window.orderBy("run")
     tops = stored(tops.select("top", F.coalesce(F.lag("run").over(by_run), F.max("run").over(Window.partitionBy()))
