@@ -232,6 +232,24 @@ def test_licence_notices(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(i, 1, family) for i, (_, family) in notes.items()}
 
 
+def test_wrapped_and_closing_licence_notices(spark):
+    """Notices wrapped at a fixed width, behind comment signs and at the end of long texts."""
+    rng = random.Random(6)
+    wrapped = {
+        "gpl": "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU "
+               "General Public License as published by\n# the Free Software Foundation, either version 3 of the License.",
+        "lgpl": "This library is free software; you can redistribute it and/or modify it\nunder the terms of the GNU Lesser "
+                "General Public License as published\nby the Free Software Foundation; either version 2.1 of the License.",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is "
+               "hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "unlicense": "This is free and unencumbered software released into the public domain."}
+    prose = ["\n".join(sentence(rng, 9).capitalize() + "." for _ in range(12)) for _ in range(80)]
+    texts = [f"{text}\n{notice}" for text, notice in zip(prose, wrapped.values())] + prose[4:]
+    found = licences.find_licences(documents(spark, texts)).filter("confirmed").collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(i, 12, family) for i, family in enumerate(wrapped)}
+    assert licences.find_licences(documents(spark, texts).limit(0)).count() == 0
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(700, 8)).repeat(2, axis=0)[:1200] * rng.integers(1, 4, (1200, 1))
@@ -288,6 +306,20 @@ def test_fingerprints_of_edited_texts(spark, monkeypatch):
     assert fingerprints.edit_survival(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_runs_of_documents_with_outlying_ids(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "RUN_ROWS", 10)
+    ids = [*range(500), 10**12, -10**15]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids] + [(None, "no id")], "doc_id long, text string")
+    runs = fingerprints._with_next(docs).groupBy("run").count().toPandas()["count"]
+    assert len(runs) > 40 and runs.max() <= 30
+    found = {r.doc_id: r.edited_sha256 for r in fingerprints.edit_survival(docs).collect()}
+    follows = dict(zip(sorted(ids, reverse=True), [*sorted(ids, reverse=True)[1:], None]))
+    for i, after in follows.items():
+        own, other = f"text {i}", "no id" if after is None else f"text {after}"
+        cut = len(own) // 3
+        assert found[i] == hashlib.sha256((own[:len(own) - cut] + other[:cut]).encode()).hexdigest()
+
+
 def test_pipeline_drops_and_encodes(spark, judged, tmp_path):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     docs, labels = judged

@@ -1,9 +1,9 @@
-"""Find licence notices: a trained paragraph classifier over word pairs, confirmed by comparison with notice texts.
+"""Find licence notices: a trained paragraph classifier over word pairs, confirmed by comparison with licence texts.
 
-A paragraph is a line.  A sparse logistic regression over pairs of neighbouring words is trained on the notice texts
-below, on parts of them, and on a bounded sample of ordinary paragraphs as the class "unknown".  Its weights form a
-small table.  Scoring is a join: every word pair of the corpus meets the table, and the weights are added up for each
-paragraph.  Pairs without a weight drop out before anything is shuffled.
+A paragraph is a line together with the lines it was wrapped into.  A sparse logistic regression over pairs of
+neighbouring words is trained on the notices and clauses below, on parts of them, and on a sample of ordinary paragraphs
+as the class "unknown".  Its weights form a small table.  Scoring is a join: every word pair of the corpus meets the
+table, and the weights are added up for each paragraph.  Pairs without a weight drop out before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -16,27 +16,82 @@ from pyspark.sql import functions as F
 from thesisflow.llm import tables
 
 UNKNOWN = "unknown"
-# Customary short notices of each licence family.
+# Customary notices of each licence family, and the clauses that its text is known by.
 NOTICES = {
-    "apache": ("Licensed under the Apache License, Version 2.0",
-               "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-               "compliance with the License"),
-    "bsd": ("Redistribution and use in source and binary forms, with or without modification, are permitted",
-            "Use of this source code is governed by a BSD-style license", "Released under the BSD License"),
-    "creative-commons": ("Licensed under CC BY 4.0", "Licensed under CC BY-SA 4.0", "Licensed under CC BY-NC 4.0",
-                         "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    "gpl": ("This work is licensed under the GNU General Public License, version 3",
-            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License as published by the Free Software Foundation"),
-    "mit": ("Released under the MIT License", "Licensed under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    "mozilla": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
+    "agpl": (
+        "This work is licensed under the GNU Affero General Public License, version 3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation",
+        "Notwithstanding any other provision of this License, if you modify the Program, your modified version must "
+        "prominently offer all users interacting with it remotely through a computer network an opportunity to receive "
+        "the Corresponding Source"),
+    "apache": (
+        "Licensed under the Apache License, Version 2.0",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+        "with the License",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
+        "on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied"),
+    "boost": (
+        "Distributed under the Boost Software License, Version 1.0",),
+    "bsd": (
+        "Use of this source code is governed by a BSD-style license", "Released under the BSD License",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+        "disclaimer",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution"),
+    "creative-commons": (
+        "Licensed under CC BY 4.0", "Licensed under CC BY-SA 4.0", "Licensed under CC BY-NC 4.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this "
+        "work"),
+    "eclipse": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "2.0",),
+    "gpl": (
+        "This work is licensed under the GNU General Public License, version 3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+        "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE"),
+    "isc": (
+        "Released under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    "lgpl": (
+        "This work is licensed under the GNU Lesser General Public License, version 3",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation"),
+    "mit": (
+        "Released under the MIT License", "Licensed under the MIT License",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of "
+        "the Software"),
+    "mozilla": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at"),
     "reserved": ("All rights reserved",),
+    "unlicense": (
+        "This is free and unencumbered software released into the public domain",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code "
+        "form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means"),
+    "zlib": (
+        "Released under the zlib License",
+        "This software is provided 'as-is', without any express or implied warranty",
+        "Altered source versions must be plainly marked as such, and must not be misrepresented as being the original "
+        "software"),
 }
-# Ordinary paragraphs that the classifier learns from, at most, and those that its threshold is set on.
+# Ordinary paragraphs that the classifier learns from, about, and the most characters of one of them.
 ORDINARY = 4000
+ORDINARY_CHARS = 2000
 # Share of a notice's word pairs that a paragraph needs to confirm the family.
 CONFIRMED = 0.6
+# One in so many paragraphs, at most, may pass for a licence without reading like a notice.
+PASSING = 1000
+# A line break inside a paragraph: no sentence ends before it, and the text goes on in lower case (perhaps behind a
+# comment sign) or the line before it is as long as lines wrapped at a fixed width.
+WRAPPED = (r"\r?\n(?<=[^\s.!?:;]\r?\n)(?:(?=[ \t]*[#*/;%]*[ \t]*[a-z(])"
+           r"|(?<=(?:^|\n)[^\n]{60,100}\n)(?=[ \t]*[#*/;%]*[ \t]*[A-Za-z]))")
 
 
 def word_pairs(paragraph: Column) -> Column:
@@ -54,50 +109,41 @@ def notices(spark: SparkSession) -> DataFrame:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """One row per line that is not blank: doc_id, row (of the document), paragraph (line number), text."""
+    """One row per paragraph with letters: doc_id, row (of the document), paragraph (its place in the text), text."""
+    joined = F.regexp_replace("text", WRAPPED, " ")
     return (docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
-                        F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
+                        F.posexplode(F.split(joined, "\n")).alias("paragraph", "text"))
             .filter(F.col("text").rlike(r"[A-Za-z]")))
 
 
-def train(docs: DataFrame) -> tuple[DataFrame, list[str], list[float], float]:
-    """Weights ``(pair, weights)``, the classes, their intercepts, and the least probability that counts."""
-    spark = docs.sparkSession
-    known = notices(spark)
+def ordinary_paragraphs(docs: DataFrame, total: int) -> DataFrame:
+    """Word pairs of about ``ORDINARY`` of the ``total`` paragraphs, from anywhere in the texts and unlike any notice."""
+    known = notices(docs.sparkSession).select(F.explode("pairs").alias("pair")).distinct().collect()
+    every = F.split(F.lit("|".join(sorted(r.pair for r in known))), r"\|")
+    chance = F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(1 << 40)) / (1 << 40)
+    return (paragraphs(docs).filter(chance < ORDINARY / max(total, 1)).filter(F.length("text") <= ORDINARY_CHARS)
+            .select(word_pairs(F.col("text")).alias("pairs"))
+            .filter(F.size(F.array_intersect("pairs", every)) < 0.5 * F.size("pairs")))
+
+
+def train(spark: SparkSession, ordinary: DataFrame) -> tuple[DataFrame, list[str], list[float]]:
+    """Weights ``(pair, weights)``, the classes and their intercepts, learnt from the notices and ordinary paragraphs."""
     size = F.size("pairs")
     part = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), (size / 3).cast("int") + 1)),
                        lambda i: F.slice("pairs", i, F.ceil(size * 2 / 3).cast("int")))
-    positive = known.select("family", F.explode(F.concat(F.array("pairs"), part)).alias("pairs"))
-    # Lines of the documents with the least hashes; those like a notice are no examples of ordinary text.  The hashes are
-    # ranked without the texts, so only the chosen documents' word pairs are moved.
-    order = F.xxhash64("doc_id")
-    last = docs.select(order.alias("order")).orderBy("order").limit(2 * ORDINARY).agg(F.max("order")).first()[0]
-    every = F.array(*[F.lit(r.pair) for r in known.select(F.explode("pairs").alias("pair")).distinct().collect()])
-    ordinary = tables.stored(
-        docs.filter(order <= F.lit(last).cast("long"))
-        .select("doc_id", F.explode(F.slice(F.split("text", "\n"), 1, 3)).alias("line"))
-        .select("doc_id", word_pairs(F.col("line")).alias("pairs"))
-        .filter(F.size(F.array_intersect("pairs", every)) < 0.5 * F.size("pairs"))
-        .limit(2 * ORDINARY), "licence_ordinary_lines")
-    fold = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))
+    positive = notices(spark).select("family", F.explode(F.concat(F.array("pairs"), part)).alias("pairs"))
     classes = [UNKNOWN, *sorted(NOTICES)]
     label = F.array_position(F.array(*map(F.lit, classes)), F.col("family")).cast("double") - 1
     rows = (positive.withColumn("weight", F.lit(20.0))
-            .unionByName(ordinary.filter(fold == 0).select(F.lit(UNKNOWN).alias("family"), "pairs", F.lit(1.0).alias("weight")))
+            .unionByName(ordinary.select(F.lit(UNKNOWN).alias("family"), "pairs", F.lit(1.0).alias("weight")))
             .withColumn("label", label))
     terms = CountVectorizer(inputCol="pairs", outputCol="features", binary=True).fit(positive)
     model = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.5, weightCol="weight",
                                maxIter=60).fit(terms.transform(rows))
     weights = model.coefficientMatrix.toArray().T.tolist()
-    intercepts = model.interceptVector.toArray().tolist() + [-30.0] * (len(classes) - model.numClasses)
-    table = spark.createDataFrame([(pair, [float(x) for x in w] + [0.0] * (len(classes) - len(w)))
-                                   for pair, w in zip(terms.vocabulary, weights) if any(w)],
+    table = spark.createDataFrame([(pair, [float(x) for x in w]) for pair, w in zip(terms.vocabulary, weights) if any(w)],
                                   "pair string, weights array<double>")
-    # Calibration: no more than one in a thousand other ordinary paragraphs may pass for a licence.
-    other = score(ordinary.filter(fold == 1).withColumn("row", F.monotonically_increasing_id())
-                  .select("doc_id", "row", F.lit(0).alias("paragraph"), "pairs"), table, classes, intercepts)
-    passed = other.agg(F.percentile_approx("probability", 0.999, 10000)).first()[0]
-    return table, classes, intercepts, min(0.95, max(0.5, passed or 0.5))
+    return table, classes, model.interceptVector.toArray().tolist()
 
 
 def score(rows: DataFrame, weights: DataFrame, classes: list[str], intercepts: list[float]) -> DataFrame:
@@ -114,25 +160,40 @@ def score(rows: DataFrame, weights: DataFrame, classes: list[str], intercepts: l
             .filter(F.col("family") != UNKNOWN))
 
 
+def least_probability(found: DataFrame, total: int) -> float:
+    """The probability from which a paragraph counts, set on the scores of all ``total`` paragraphs.
+
+    No more than one in ``PASSING`` of them may count without reading like a notice.
+    """
+    unlike = found.filter(F.col("notice_share") < CONFIRMED)
+    n = unlike.count()
+    if n * PASSING <= total:
+        return 0.5
+    return max(0.5, min(0.95, unlike.agg(F.percentile_approx("probability", 1 - total / PASSING / n, 10000)).first()[0]))
+
+
 def find_licences(docs: DataFrame) -> DataFrame:
     """Licence notices in every paragraph of ``docs`` (doc_id, text).
 
     Null and empty texts hold none, repeated rows give their notices again, other columns are ignored, and an empty
-    table gives an empty result.  Returns doc_id, paragraph (line number from 0), family, probability, notice_share (of
-    the most similar notice's word pairs found in the paragraph) and confirmed.
+    table gives an empty result.  Returns doc_id, paragraph (its place in the text from 0; blank lines count, wrapped
+    lines do not), family, probability, notice_share (of the most similar notice's word pairs found in the paragraph)
+    and confirmed.
     """
-    docs = docs.select("doc_id", "text")
-    weights, classes, intercepts, least = train(docs)
-    lines = paragraphs(docs).select("doc_id", "row", "paragraph", word_pairs(F.col("text")).alias("pairs"))
-    found = score(lines, weights, classes, intercepts).filter(F.col("probability") >= least)
+    docs, spark = docs.select("doc_id", "text"), docs.sparkSession
+    total = paragraphs(docs).count()
+    weights, classes, intercepts = train(spark, tables.stored(ordinary_paragraphs(docs, total), "licence_ordinary"))
+    pairs = paragraphs(docs).select("doc_id", "row", "paragraph", word_pairs(F.col("text")).alias("pairs"))
     # Only pairs with a weight are left of a paragraph, so notices are compared by those as well.
-    known = (notices(docs.sparkSession).select("family", "notice", F.explode("pairs").alias("pair"))
+    known = (notices(spark).select("family", "notice", F.explode("pairs").alias("pair"))
              .join(F.broadcast(weights), "pair").groupBy("family", "notice").agg(F.collect_set("pair").alias("pairs"))
              .groupBy("family").agg(F.collect_list("pairs").alias("notices")))
     share = F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect(n, F.col("pairs"))) / F.size(n)))
-    return (found.join(F.broadcast(known), "family").withColumn("notice_share", share)
-            .select("doc_id", "paragraph", "family", "probability", "notice_share",
-                    (F.col("notice_share") >= CONFIRMED).alias("confirmed")))
+    found = tables.stored(
+        score(pairs, weights, classes, intercepts).join(F.broadcast(known), "family").withColumn("notice_share", share)
+        .select("doc_id", "paragraph", "family", "probability", "notice_share",
+                (F.col("notice_share") >= CONFIRMED).alias("confirmed")), "licence_candidates")
+    return found.filter(F.col("probability") >= least_probability(found, total))
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
