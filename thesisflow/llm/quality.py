@@ -73,12 +73,16 @@ def term_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 @dataclass
 class NeighbourModel:
-    """Term weights and axes of the latent space, and the labelled vectors in it."""
+    """Term weights and axes of the latent space, and the labelled vectors in it.
+
+    ``weights`` says how many labelled texts each vector stands for, on average 1.
+    """
 
     centre: np.ndarray
     axes: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
+    weights: np.ndarray
 
     def project(self, counts: np.ndarray) -> np.ndarray:
         latent = (counts - self.centre) @ self.axes
@@ -92,7 +96,8 @@ class NeighbourModel:
         k = min(NEIGHBOURS, alike.shape[1])
         near = np.argpartition(-alike, k - 1, axis=1)[:, :k]
         weight = np.maximum(np.take_along_axis(alike, near, axis=1), 0).astype(np.float64) ** 2
-        vote = (weight * self.labels[near]).sum(axis=1) + PRIOR * self.labels.mean()
+        weight *= self.weights[near]
+        vote = (weight * self.labels[near]).sum(axis=1) + PRIOR * np.average(self.labels, weights=self.weights)
         return np.clip(vote / (weight.sum(axis=1) + PRIOR), 0, 1)
 
 
@@ -104,12 +109,13 @@ def _all_counts(texts: pa.ChunkedArray) -> np.ndarray:
 
 
 def fit(sample: pa.Table) -> NeighbourModel:
-    """Fit the latent space on labelled texts ``(text, label)``."""
+    """Fit the latent space on labelled texts ``(text, label, weight)``."""
     counts = _all_counts(sample["text"])
-    labels = sample["label"].to_numpy().astype(np.float64)
+    labels, weights = (sample[c].to_numpy().astype(np.float64) for c in ("label", "weight"))
     if not len(counts):
         return NeighbourModel(np.zeros(TERMS, np.float32), np.zeros((TERMS, 1), np.float32),
-                              np.zeros((0, 1), np.float32), labels)
+                              np.zeros((0, 1), np.float32), labels, weights)
+    weights = weights / weights.mean()
     centre = counts.mean(axis=0)
     # Terms in few texts say more than those in all: the inverse document frequency.
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.3
@@ -119,7 +125,7 @@ def fit(sample: pa.Table) -> NeighbourModel:
         products += centred.T @ centred
     values, axes = np.linalg.eigh(products)
     axes = (idf[:, None] * axes[:, np.argsort(-values)[:DIMENSIONS]]).astype(np.float32)
-    model = NeighbourModel(centre, axes, np.zeros((0, 1), np.float32), labels)
+    model = NeighbourModel(centre, axes, np.zeros((0, 1), np.float32), labels, weights)
     model.vectors = model.project(counts)
     return model
 
