@@ -222,6 +222,17 @@ def test_training_order_is_a_permutation_that_reads_back(spark, odd_docs):
     assert training_order.training_order(docs.limit(0), run_folder(spark, "training_order_test")).collect() == []
 
 
+def test_toxicity_of_altered_insults(spark, judged):
+    """Forms that no training text holds: another first letter, and a compound that ends in an insult."""
+    docs, labels = judged
+    rng = random.Random(9)
+    clean = [sentence(rng, 30) for _ in range(20)]
+    altered = [f"{text} {word} {sentence(rng, 8)}" for text in clean for word in ("bozzard", "hyperquibbler")]
+    score = toxicity.toxicity_score(docs, labels)
+    found = documents(spark, clean + altered).select("doc_id", score(F.col("text")).alias("s")).toPandas().set_index("doc_id").s
+    assert (found[found.index < 20] < 0.3).all() and (found[found.index >= 20] >= 0.3).mean() > 0.9
+
+
 def test_licence_notices(spark):
     rng = random.Random(5)
     notes = {1: ("Released under the MIT License.", "mit"), 4: ("All rights reserved.", "reserved"),

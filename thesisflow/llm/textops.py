@@ -106,10 +106,10 @@ class Words:
         np.cumsum(_BYTE_HASH[low] * power[:len(data)], out=self._sum[1:])
         self.bounds = np.searchsorted(self.start, offsets)
 
-    def hashes(self, end: np.ndarray | None = None) -> np.ndarray:
-        """Hash of each word, or of its part up to ``end``."""
-        end = self.end if end is None else end
-        return mix((self._sum[end] - self._sum[self.start]) * self._inverse[self.start])
+    def hashes(self, end: np.ndarray | None = None, start: np.ndarray | None = None) -> np.ndarray:
+        """Hash of each word, or of its part from ``start`` up to ``end``."""
+        start, end = self.start if start is None else start, self.end if end is None else end
+        return mix((self._sum[end] - self._sum[start]) * self._inverse[start])
 
 
 def shingles(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,7 @@
 """Toxicity: a bidirectional gated recurrent network with attention pooling, trained and run in numpy.
 
-Each word enters as the sum of a vector for the whole word and vectors for its leading characters, so inflected forms
-of an insult count as well.  The network reads overlapping windows of ``WINDOW`` words in both directions, weighs
+Each word enters as the sum of a vector for the whole word and vectors for its first and its last characters, so
+inflected forms of an insult, compounds that end in one and forms with another first letter count as well.  The network reads overlapping windows of ``WINDOW`` words in both directions, weighs
 the words by attention and gives each window a probability.  A document is as toxic as its worst window.
 
 Labels mark whole documents, so training takes the currently worst window of each toxic document as its example and
@@ -23,10 +23,11 @@ from thesisflow.llm.textops import NOT_LETTER, Words, mix, text_groups
 
 WINDOW = 24
 STRIDE = 12
-LEADING = (4, 5, 6, 7, 8)  # bytes of a word's beginning that have a vector of their own
+LEADING = (4, 6, 8)  # bytes of a word's beginning that have a vector of their own
+CLOSING = (4, 6)  # and those of its end
 VOCABULARY = 8192
 SIZE = 8  # of word vectors and of the state in each direction
-SURPRISE = 3.5  # standard deviations from chance that give a word or beginning a vector
+SURPRISE = 3.5  # standard deviations from chance that give a word or a part of it a vector
 LEAN = 1.5  # least log-odds of such a word: the subject or language of toxic texts leans less
 EXAMPLES = 3  # windows of a document that training looks at
 EPOCHS = 16
@@ -34,14 +35,15 @@ SAMPLE = 1500, 20_000  # bounds of the training sample: documents of each class,
 
 
 def word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each word and of its leading characters, (words, 1 + len(LEADING)); 0 where a word is shorter."""
+    """Hashes of each word and of its first and last characters, one column for each; 0 where a word is shorter."""
     words = Words(data, offsets, NOT_LETTER, fold_accents=True)
-    out = np.zeros((len(words.start), 1 + len(LEADING)), dtype=np.uint64)
+    out = np.zeros((len(words.start), 1 + len(LEADING) + len(CLOSING)), dtype=np.uint64)
     out[:, 0] = words.hashes()
     length = words.end - words.start
-    for k, size in enumerate(LEADING, start=1):
-        part = words.hashes(np.minimum(words.start + size, words.end))
-        out[:, k] = np.where(length >= size, mix(part + np.uint64(size)), np.uint64(0))
+    for k, size in enumerate((*LEADING, *CLOSING), start=1):
+        part = (words.hashes(end=np.minimum(words.start + size, words.end)) if k <= len(LEADING)
+                else words.hashes(start=np.maximum(words.end - size, words.start)))
+        out[:, k] = np.where(length >= size, mix(part + np.uint64(100 * k + size)), np.uint64(0))
     return out, words.bounds
 
 
