@@ -11,7 +11,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
+import threading
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Encoded cuts that a worker remembers, and words that one query takes.
 REMEMBERED = 400_000
 QUERY_WORDS = 100_000
+# Seconds after which an idle worker forgets its encoder.
+IDLE_SECONDS = 4
 # Tokens of one batch that a task returns, about.
 BATCH_TOKENS = 1 << 20
 # A longer piece is merged outside the query, whose rows grow with the square of a piece's length.
@@ -192,12 +196,25 @@ def _cut_points(data: np.ndarray) -> np.ndarray:
 _encoders: dict = {}
 
 
-def _encoder(ranks) -> PairEncoder:
-    """The worker's encoder for a broadcast vocabulary; later tasks of the worker find its remembered words."""
-    if ranks.value is not _encoders.get("of"):
+@contextmanager
+def _encoder(ranks) -> Iterator[PairEncoder]:
+    """The worker's encoder for a broadcast vocabulary; later tasks of the worker find its remembered words.
+
+    A worker that stays idle lets go of it, as other jobs need the memory.
+    """
+    if "timer" in _encoders:
+        _encoders["timer"].cancel()
+    encoder = _encoders.get("encoder")
+    if encoder is None or _encoders.get("of") is not ranks.value:
         _encoders.clear()
-        _encoders.update({"of": ranks.value, "encoder": PairEncoder(ranks.value)})
-    return _encoders["encoder"]
+        encoder = PairEncoder(ranks.value)
+        _encoders.update({"of": ranks.value, "encoder": encoder})
+    try:
+        yield encoder
+    finally:
+        _encoders["timer"] = timer = threading.Timer(IDLE_SECONDS, _encoders.clear)
+        timer.daemon = True
+        timer.start()
 
 
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -209,18 +226,19 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(docs.sparkSession, ranks_path))
 
     def encode(batches):
-        for batch in batches:
-            # Tokens leave in small batches, as those of a whole input batch would take several times its memory.
-            first, ids, size = 0, [], 0
-            for row, (tokens, _) in enumerate(_encoder(ranks).encode(batch.column("text")), start=1):
-                ids.append(tokens)
-                size += len(tokens)
-                if size >= BATCH_TOKENS or row == batch.num_rows:
-                    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                    lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids), pa.int32()))
-                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, row - first), lists],
-                                                     ["doc_id", "ids"])
-                    first, ids, size = row, [], 0
+        with _encoder(ranks) as encoder:
+            for batch in batches:
+                # Tokens leave in small batches, as those of a whole input batch would take several times its memory.
+                first, ids, size = 0, [], 0
+                for row, (tokens, _) in enumerate(encoder.encode(batch.column("text")), start=1):
+                    ids.append(tokens)
+                    size += len(tokens)
+                    if size >= BATCH_TOKENS or row == batch.num_rows:
+                        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                        lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids), pa.int32()))
+                        yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, row - first), lists],
+                                                         ["doc_id", "ids"])
+                        first, ids, size = row, [], 0
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -230,9 +248,10 @@ def decode_documents(tokens: DataFrame, ranks_path: str) -> DataFrame:
     ranks = tokens.sparkSession.sparkContext.broadcast(read_ranks(tokens.sparkSession, ranks_path))
 
     def decode(batches):
-        for batch in batches:
-            texts = _encoder(ranks).decode(batch.column("ids"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], ["doc_id", "text"])
+        with _encoder(ranks) as encoder:
+            for batch in batches:
+                texts = encoder.decode(batch.column("ids"))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], ["doc_id", "text"])
 
     return tokens.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text binary")
 
@@ -245,16 +264,17 @@ def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(docs.sparkSession, ranks_path))
 
     def digest(batches):
-        for batch in batches:
-            rows = []
-            for tokens, text in _encoder(ranks).encode(batch.column("text")):
-                listed = pa.ListArray.from_arrays([0, len(tokens)], pa.array(tokens).cast(pa.string()))
-                rows.append((len(tokens), hashlib.sha256(pc.binary_join(listed, ",")[0].as_buffer()).hexdigest(),
-                             hashlib.sha256(text).hexdigest()))
-            n, ids, decoded = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(ids, pa.string()),
-                 pa.array(decoded, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        with _encoder(ranks) as encoder:
+            for batch in batches:
+                rows = []
+                for tokens, text in encoder.encode(batch.column("text")):
+                    listed = pa.ListArray.from_arrays([0, len(tokens)], pa.array(tokens).cast(pa.string()))
+                    rows.append((len(tokens), hashlib.sha256(pc.binary_join(listed, ",")[0].as_buffer()).hexdigest(),
+                                 hashlib.sha256(text).hexdigest()))
+                n, ids, decoded = zip(*rows) if rows else ((), (), ())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(ids, pa.string()),
+                     pa.array(decoded, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))
