@@ -113,3 +113,22 @@ def test_zip_folder_lists_documents_and_damage(spark, tmp_path):
         ("text.zip", None, None, "unreadable_archive")]
     landed = found.filter(F.col("filename") == "one + two.zip").first().landed_at
     assert landed == dt.datetime(2020, 1, 2, 3, 4, 5)
+
+
+def test_landing_folder_is_listed_by_tasks(spark, tmp_path):
+    for n in range(30):
+        folder = tmp_path / f"batch {n % 3}" / f"landed_at=2020-01-02 03:04:{n:02d}"
+        folder.mkdir(parents=True)
+        (folder / "a.zip").write_bytes(zipped([("a_DATA.xml", f"<x>{n}</x>")]))
+    (tmp_path / "_unfinished").mkdir()
+    (tmp_path / "_unfinished" / "b.zip").write_bytes(b"half a file")
+    (tmp_path / "cut.zip").write_bytes(b"")
+    found = load_archive_folder(spark, f"file://{tmp_path}")
+    # Spark's own file readers keep every file's status in one process.
+    assert not any(f.endswith(".zip") for f in found.inputFiles())
+    assert sorted((r.landed_at.second, r.xml) for r in found.filter("error is null").collect()) == [
+        (n, f"<x>{n}</x>") for n in range(30)]
+    assert [r.filename for r in found.filter("error is not null").collect()] == ["cut.zip"]
+    # A pattern goes through Spark's reader and gives the same rows.
+    some = load_archive_folder(spark, f"{tmp_path}/batch*")
+    assert rows_of_spark(some) == rows_of_spark(found.filter("error is null"))
