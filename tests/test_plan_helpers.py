@@ -35,3 +35,23 @@ def test_submissions_parse_each_document_once(spark, small, capsys):
     submissions(spark, small).explain(mode="formatted")
     plan = capsys.readouterr().out
     assert plan.count("from_xml(") == 1
+
+
+def test_ready_submissions_are_parsed_once_and_moved_once(spark, small, capsys):
+    from thesisflow.plans.generation import ready_submissions
+    capsys.readouterr()
+    ready_submissions(spark, small).explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("from_xml(") == 1
+    # Neither the documents nor what was parsed from them are shuffled again.
+    moved = [step for step in plan.split("\n\n") if ") Exchange" in step and ("xml" in step or "submission" in step)]
+    assert len(moved) <= 1
+
+
+def test_exports_parse_documents_once(spark, small, monkeypatch):
+    from thesisflow.plans import intake, vendor
+    parsed = []
+    parse = intake.parse_submissions
+    monkeypatch.setattr(intake, "parse_submissions", lambda docs: parsed.append(1) or parse(docs))
+    assert vendor.export_catalog_binary_table(spark, small).count() > 0
+    assert len(parsed) == 1
