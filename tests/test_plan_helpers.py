@@ -55,3 +55,14 @@ def test_exports_parse_documents_once(spark, small, monkeypatch):
     monkeypatch.setattr(intake, "parse_submissions", lambda docs: parsed.append(1) or parse(docs))
     assert vendor.export_catalog_binary_table(spark, small).count() > 0
     assert len(parsed) == 1
+
+
+def test_daily_cycle_delivers_by_the_ledgers_it_has_synced(spark, small, monkeypatch):
+    from thesisflow.plans import cycle, ledgers
+    derived = []
+    for name in ("ingest_ledger", "link_ledger"):
+        derive = getattr(ledgers, name)
+        monkeypatch.setattr(ledgers, name, lambda *a, derive=derive, name=name: derived.append(name) or derive(*a))
+    steps = {r.step: r.rows for r in cycle.daily_catalog_cycle(spark, small).collect()}
+    assert sorted(derived) == ["ingest_ledger", "link_ledger"]
+    assert steps["inventory_sync"] > 0 and steps["deliveries"] > 0
