@@ -341,3 +341,18 @@ def test_pipeline_drops_and_encodes(spark, judged, tmp_path):
     ids = {r.doc_id for r in out.select("doc_id").collect()}
     bad = {r.doc_id for r in labels.filter("toxic = 1 or quality = 0").collect()}
     assert len(ids & bad) <= 2 and len(ids) > 80
+
+
+def test_texts_without_candidates_are_not_shuffled(spark, capsys):
+    docs = spark.createDataFrame([(n, f"a b c {n} d e f") for n in range(4)], "doc_id long, text string")
+    members = docs.filter("doc_id < 2").select(F.xxhash64("text").alias("text_key"), F.col("doc_id").alias("class"), F.lit(1).cast(
+        "long").alias("copies"), F.lit(0).cast("long").alias("group"), F.lit(0).alias("block"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        blocks = jaccard_join._blocks(docs, members, 2)
+        capsys.readouterr()
+        blocks.explain()
+        assert "BroadcastHashJoin" in capsys.readouterr().out
+        assert [sorted(m["class"] for m in r.members) for r in blocks.collect()] == [[0, 1]]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

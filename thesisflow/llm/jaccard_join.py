@@ -126,7 +126,10 @@ def _groups(postings: DataFrame, sizes: DataFrame, share: float) -> DataFrame:
 
 
 def _blocks(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
-    """The whole sets of the members, gathered in blocks of bounded size."""
+    """The whole sets of the stored ``members``, gathered in blocks of bounded size.
+
+    Few texts have a candidate as a rule.  The short rows go to the texts then, so that the others stay where they are.
+    """
 
     def sets(batches):
         for batch in batches:
@@ -138,7 +141,7 @@ def _blocks(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
                 ["class", "copies", "group", "block", "set"])
 
     one_text = members.select("text_key", "class", "copies", "group", "block")
-    found = (docs.select(F.xxhash64("text").alias("text_key"), "text").join(one_text, "text_key")
+    found = (docs.select(F.xxhash64("text").alias("text_key"), "text").join(tables.small_side(one_text), "text_key")
              .select("class", "copies", "group", "block", "text").dropDuplicates(["class"])
              .mapInArrow(sets, "class long, copies long, group long, block int, set binary"))
     return found.groupBy("group", "block").agg(F.collect_list(F.struct("class", "copies", "set")).alias("members"))
@@ -261,8 +264,9 @@ def candidate_pairs(docs: DataFrame, rows: DataFrame, width: int, percent: int,
     meet = stored(meet, "jaccard_pairs")
 
     wanted = meet.select(F.col("group_a").alias("group")).union(meet.select("group_b")).distinct()
-    members = (groups.join(sizes.join(wanted, "group"), "group")
-               .withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")))
+    block = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int").alias("block")
+    members = stored(groups.join(sizes.join(wanted, "group"), "group")
+                     .select("text_key", "class", "copies", "group", block), "jaccard_members")
     blocks = stored(_blocks(docs, members, width), "jaccard_blocks")
     side = {s: blocks.select(F.col("group").alias(f"group_{s}"), F.col("block").alias(f"block_{s}"),
                              F.col("members").alias(m)) for s, m in (("a", "left"), ("b", "right"))}
