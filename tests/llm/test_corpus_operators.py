@@ -356,3 +356,14 @@ def test_texts_without_candidates_are_not_shuffled(spark, capsys):
         assert [sorted(m["class"] for m in r.members) for r in blocks.collect()] == [[0, 1]]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_word_pairs_are_made_of_sampled_paragraphs_only(spark, capsys):
+    docs = spark.createDataFrame([(n, f"ordinary words of text {n}") for n in range(4)], "doc_id long, text string")
+    sample = licences.ordinary_paragraphs(docs, 4)
+    assert sample.count() == 4
+    capsys.readouterr()
+    sample.explain(extended=True)
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    compared = [line for line in optimized.splitlines() if "Filter" in line and "array_intersect" in line]
+    assert compared and not any("zip_with" in line for line in compared)

@@ -13,6 +13,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thesisflow.functions.binding import evaluated_once
 from thesisflow.llm import tables
 
 UNKNOWN = "unknown"
@@ -117,12 +118,15 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def ordinary_paragraphs(docs: DataFrame, total: int) -> DataFrame:
-    """Word pairs of about ``ORDINARY`` of the ``total`` paragraphs, from anywhere in the texts and unlike any notice."""
+    """Word pairs of about ``ORDINARY`` of the ``total`` paragraphs, from anywhere in the texts and unlike any notice.
+
+    The pairs are bound to the chosen rows: as part of one condition, they would be made of every paragraph.
+    """
     known = notices(docs.sparkSession).select(F.explode("pairs").alias("pair")).distinct().collect()
     every = F.split(F.lit("|".join(sorted(r.pair for r in known))), r"\|")
     chance = F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(1 << 40)) / (1 << 40)
     return (paragraphs(docs).filter(chance < ORDINARY / max(total, 1)).filter(F.length("text") <= ORDINARY_CHARS)
-            .select(word_pairs(F.col("text")).alias("pairs"))
+            .select(evaluated_once(word_pairs(F.col("text"))).alias("pairs"))
             .filter(F.size(F.array_intersect("pairs", every)) < 0.5 * F.size("pairs")))
 
 
